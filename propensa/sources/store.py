@@ -147,19 +147,21 @@ class Store:
             return tables.predictions(spark, self.seed_dir)
         return spark.createDataFrame([], tables.PREDICTIONS)
 
-    def write_snapshot(self, spark: SparkSession, table: DataFrame) -> int:
-        """Write ``table`` as the next snapshot and return its version.
+    def write_snapshot(self, spark: SparkSession, table: DataFrame, version: int | None = None) -> int:
+        """Write ``table`` as a snapshot and return its version.
 
-        A leftover folder of a stopped write has no ``_SUCCESS`` marker and
-        is skipped: the new version is numbered after every folder present.
+        Without ``version`` it is numbered after every folder present, so a
+        leftover folder of a stopped write (no ``_SUCCESS``) is never reused.
+        With ``version`` (a replay step) that folder is rewritten as a whole.
         """
-        present = [
-            int(n[len(SNAPSHOT_PREFIX):])
-            for n in list_dirs(spark, self.predictions_path)
-            if n.startswith(SNAPSHOT_PREFIX)
-        ]
-        version = max(present, default=0) + 1
-        table.select(*tables.PREDICTIONS.fieldNames()).write.parquet(self.snapshot_path(version))
+        if version is None:
+            present = [
+                int(n[len(SNAPSHOT_PREFIX):])
+                for n in list_dirs(spark, self.predictions_path)
+                if n.startswith(SNAPSHOT_PREFIX)
+            ]
+            version = max(present, default=0) + 1
+        table.select(*tables.PREDICTIONS.fieldNames()).write.mode("overwrite").parquet(self.snapshot_path(version))
         return version
 
 

@@ -1,0 +1,52 @@
+"""A keyed result table maintained by ``foreachBatch``.
+
+A streaming aggregation in update mode emits, per micro-batch, the groups
+whose running values changed.  The sink merges them into the previous
+snapshot (new rows replace old ones with the same key) and writes the
+result as the snapshot of that batch id.  A batch that is retried after a
+failure rewrites its own snapshot from the same previous one, so a restart
+from the query's checkpoint neither loses nor double counts anything.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from propensa.sources import store
+
+PREFIX = "batch="
+
+
+class SnapshotSink:
+    def __init__(self, path: str, keys: Sequence[str]):
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+
+    def _versions(self, spark: SparkSession) -> list[int]:
+        out = []
+        for name in store.list_dirs(spark, self.path):
+            if name.startswith(PREFIX) and store.exists(spark, f"{self.path}/{name}/_SUCCESS"):
+                out.append(int(name[len(PREFIX):]))
+        return sorted(out)
+
+    def _at(self, version: int) -> str:
+        return f"{self.path}/{PREFIX}{version:09d}"
+
+    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        versions = [v for v in self._versions(spark) if before is None or v < before]
+        return spark.read.parquet(self._at(versions[-1])) if versions else None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = self.latest(spark, before=batch_id)
+        if previous is None:
+            merged = batch
+        else:
+            merged = previous.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
+        merged.write.mode("overwrite").parquet(self._at(batch_id))
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        current = self.latest(spark)
+        return current if current is not None else spark.createDataFrame([], schema)
