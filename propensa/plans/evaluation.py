@@ -211,7 +211,7 @@ def evaluate_all_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # DuckDB formulations of the sample-run evaluation (W = 2024-06-30), kept as
 # independent checks.
-_EVALUATION_ROWS_SQL = """
+_EVALUATION_INPUT_SQL = """
 outcomes AS (
     SELECT user_id,
         CAST(max(CASE WHEN category = 'OP :: Constituir plazo fijo' AND action = 'Success' THEN 1 ELSE 0 END) AS BIGINT) AS label
@@ -224,7 +224,9 @@ evaluation AS (
         CAST(p.predicted_week AS DATE) AS predicted_week
     FROM predictions p JOIN outcomes o USING (user_id)
     WHERE p.predicted_week = '2024-06-23'
-),
+),"""
+
+_EVALUATION_METRICS_SQL = """
 scored AS (SELECT * FROM evaluation WHERE predicted_value IS NOT NULL),
 counts AS (
     SELECT model, predicted_week,
@@ -248,6 +250,19 @@ class_counts AS (
     FROM scored GROUP BY model, predicted_week
 )"""
 
+_EVALUATION_ROWS_SQL = _EVALUATION_INPUT_SQL + _EVALUATION_METRICS_SQL
+
+_EVALUATION_SUMMARY_SQL = """
+SELECT k.model, k.predicted_week,
+    CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1_score,
+    CASE WHEN tp + fp = 0 THEN 0.0 ELSE 1.0 * tp / (tp + fp) END AS precision,
+    CASE WHEN tp + fn = 0 THEN 0.0 ELSE 1.0 * tp / (tp + fn) END AS recall,
+    CASE WHEN c.positives > 0 AND c.negatives > 0
+         THEN coalesce(a.credit, 0) / (c.positives * c.negatives) END AS roc_auc,
+    tn, fp, fn, tp
+FROM counts k JOIN class_counts c USING (model, predicted_week)
+LEFT JOIN auc a USING (model, predicted_week)"""
+
 EVALUATION_ROWS_SQL = (
     "WITH " + sessions.CLEAN_SESSIONS_SQL + "," + _EVALUATION_ROWS_SQL + "\nSELECT * FROM evaluation"
 )
@@ -265,16 +280,27 @@ FROM class_counts c LEFT JOIN auc a USING (model, predicted_week)"""
 )
 
 EVALUATE_WEEK_SQL = (
-    "WITH " + sessions.CLEAN_SESSIONS_SQL + "," + _EVALUATION_ROWS_SQL + """
-SELECT k.model, k.predicted_week,
-    CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1_score,
-    CASE WHEN tp + fp = 0 THEN 0.0 ELSE 1.0 * tp / (tp + fp) END AS precision,
-    CASE WHEN tp + fn = 0 THEN 0.0 ELSE 1.0 * tp / (tp + fn) END AS recall,
-    CASE WHEN c.positives > 0 AND c.negatives > 0
-         THEN coalesce(a.credit, 0) / (c.positives * c.negatives) END AS roc_auc,
-    tn, fp, fn, tp
-FROM counts k JOIN class_counts c USING (model, predicted_week)
-LEFT JOIN auc a USING (model, predicted_week)"""
+    "WITH " + sessions.CLEAN_SESSIONS_SQL + "," + _EVALUATION_ROWS_SQL + _EVALUATION_SUMMARY_SQL
+)
+
+EVALUATE_ALL_WEEKS_SQL = (
+    "WITH " + sessions.CLEAN_SESSIONS_SQL + """,
+stored AS (
+    SELECT *, CAST(try_strptime(predicted_week, '%Y-%m-%d') AS DATE) AS week_start
+    FROM predictions WHERE regexp_full_match(predicted_week, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+),
+weeks AS (SELECT DISTINCT week_start FROM stored WHERE week_start IS NOT NULL),
+outcomes AS (
+    SELECT w.week_start, h.user_id,
+        CAST(max(CASE WHEN h.category = 'OP :: Constituir plazo fijo' AND h.action = 'Success' THEN 1 ELSE 0 END) AS BIGINT) AS label
+    FROM hit_rows h JOIN weeks w ON h.day BETWEEN w.week_start AND w.week_start + 6
+    WHERE h.user_id IS NOT NULL
+    GROUP BY ALL
+),
+evaluation AS (
+    SELECT p.user_id, p.proba AS predicted_value, o.label AS true_value, p.model, p.week_start AS predicted_week
+    FROM stored p JOIN outcomes o ON p.week_start = o.week_start AND p.user_id = o.user_id
+),""" + _EVALUATION_METRICS_SQL + _EVALUATION_SUMMARY_SQL
 )
 
 DUE_PREDICTIONS_SQL = "SELECT user_id, proba, model, predicted_week FROM predictions WHERE predicted_week = '2024-06-23'"

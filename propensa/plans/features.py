@@ -261,3 +261,45 @@ DAILY_PROFILES_SQL = (
     + _USER_FEATURES_SQL.format(w="s", lo="2024-05-01", hi="2024-06-29", anchor="2024-06-30")
     + "\nSELECT fecha AS date, user_id, user_type, inversor, portfolio FROM date_level_s"
 )
+
+
+WEEKLY_CONVERSION_RATE_SQL = (
+    "WITH " + CLEAN_SESSIONS_SQL + """,
+weeks AS (SELECT CAST(w AS DATE) AS week FROM range(DATE '2024-01-14', DATE '2024-07-01', INTERVAL 7 DAY) t(w)),
+per_user AS (
+    SELECT w.week, h.user_id,
+        max(CASE WHEN h.category = 'OP :: Constituir plazo fijo' AND h.action = 'Success' THEN 1 ELSE 0 END) AS label
+    FROM hit_rows h JOIN weeks w ON h.day BETWEEN w.week - 7 AND w.week - 1
+    WHERE h.user_id IS NOT NULL
+    GROUP BY ALL
+)
+SELECT w.week, CAST(count(p.user_id) AS BIGINT) AS active, CAST(coalesce(sum(p.label), 0) AS BIGINT) AS converters,
+    CASE WHEN count(p.user_id) = 0 THEN NULL ELSE coalesce(sum(p.label), 0) / count(p.user_id) END AS rate
+FROM weeks w LEFT JOIN per_user p USING (week) GROUP BY w.week"""
+)
+
+
+def _training_set_sql(anchor: str) -> str:
+    d = dt.date.fromisoformat(anchor)
+    f_lo, f_hi = config.TRAINING_FEATURE_WINDOW.bounds(d)
+    l_lo, l_hi = config.TRAINING_LABEL_WINDOW.bounds(d)
+    w = anchor.replace("-", "")
+    return (
+        _USER_FEATURES_SQL.format(w=w, lo=f_lo.isoformat(), hi=f_hi.isoformat(), anchor=anchor)
+        + ","
+        + _OUTCOMES_SQL.format(w=w, lo=l_lo.isoformat(), hi=l_hi.isoformat())
+    )
+
+
+# The registry's distinct training dates, spelled out for the check.
+BACKFILL_ANCHORS = ("2023-12-04", "2024-01-01", "2024-02-05", "2024-03-04", "2024-04-01", "2024-05-06", "2024-06-03", "2024-06-16")
+
+TRAINING_SETS_BACKFILL_SQL = (
+    "WITH " + CLEAN_SESSIONS_SQL + ","
+    + ",".join(_training_set_sql(a) for a in BACKFILL_ANCHORS)
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT f.*, o.label FROM features_{a.replace('-', '')} f JOIN outcomes_{a.replace('-', '')} o USING (user_id)"
+        for a in BACKFILL_ANCHORS
+    )
+)

@@ -23,8 +23,13 @@ from propensa.functions import dates
 from propensa.functions import dimensions as dims
 from propensa.sources import tables
 
-DIMS = F.col("customDimensions")
-HITS = F.col("hits")
+
+def _dims() -> Column:
+    return F.col("customDimensions")
+
+
+def _hits() -> Column:
+    return F.col("hits")
 
 
 def raw(
@@ -56,23 +61,23 @@ def raw(
 
 
 def user_id() -> Column:
-    return dims.value(DIMS, config.DIM_USER_ID)
+    return dims.value(_dims(), config.DIM_USER_ID)
 
 
 def user_type() -> Column:
-    return dims.value(DIMS, config.DIM_USER_TYPE)
+    return dims.value(_dims(), config.DIM_USER_TYPE)
 
 
 def investor() -> Column:
-    return dims.value(DIMS, config.DIM_INVESTOR)
+    return dims.value(_dims(), config.DIM_INVESTOR)
 
 
 def portfolio() -> Column:
-    return dims.value(DIMS, config.DIM_PORTFOLIO)
+    return dims.value(_dims(), config.DIM_PORTFOLIO)
 
 
 def n_hits() -> Column:
-    return F.coalesce(F.size(HITS), F.lit(0)).cast("bigint")
+    return F.coalesce(F.size(_hits()), F.lit(0)).cast("bigint")
 
 
 def _is_event(hit: Column, category: str) -> Column:
@@ -82,7 +87,7 @@ def _is_event(hit: Column, category: str) -> Column:
 
 def successes(category: str) -> Column:
     """Hits of the session with the given category and a ``Success`` action."""
-    return F.coalesce(F.size(F.filter(HITS, lambda h: _is_event(h, category))), F.lit(0)).cast("bigint")
+    return F.coalesce(F.size(F.filter(_hits(), lambda h: _is_event(h, category))), F.lit(0)).cast("bigint")
 
 
 def _section(hit: Column) -> Column:
@@ -92,19 +97,19 @@ def _section(hit: Column) -> Column:
 def sections() -> Column:
     """Distinct non-NULL section values of the session's hits (empty array if none)."""
     return F.coalesce(
-        F.array_distinct(F.filter(F.transform(HITS, _section), lambda s: s.isNotNull())),
+        F.array_distinct(F.filter(F.transform(_hits(), _section), lambda s: s.isNotNull())),
         F.array().cast("array<string>"),
     )
 
 
 def visited(section: str) -> Column:
-    return F.coalesce(F.exists(HITS, lambda h: _section(h) == F.lit(section)), F.lit(False))
+    return F.coalesce(F.exists(_hits(), lambda h: _section(h) == F.lit(section)), F.lit(False))
 
 
 def hit_records() -> Column:
     """Hits reduced to the fields the features read."""
     return F.transform(
-        HITS,
+        _hits(),
         lambda h: F.struct(
             h["hitNumber"].alias("hitNumber"),
             h["eventInfo"]["eventCategory"].alias("category"),
@@ -117,11 +122,11 @@ def hit_records() -> Column:
 def problems() -> Column:
     """Validation failures of one delivered row: ``array<struct<reason, n>>``."""
     checks = [
-        F.when(dims.count(DIMS, i) >= 2, F.struct(F.lit(f"duplicate_dimension_{i}").alias("reason"), dims.count(DIMS, i).cast("bigint").alias("n")))
+        F.when(dims.count(_dims(), i) >= 2, F.struct(F.lit(f"duplicate_dimension_{i}").alias("reason"), dims.count(_dims(), i).cast("bigint").alias("n")))
         for i in config.VALIDATED_DIMENSIONS
     ]
     worst_hit = F.coalesce(
-        F.array_max(F.transform(HITS, lambda h: dims.count(h["customDimensions"], config.HIT_DIM_SECTION))),
+        F.array_max(F.transform(_hits(), lambda h: dims.count(h["customDimensions"], config.HIT_DIM_SECTION))),
         F.lit(0),
     )
     checks.append(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from propensa import config
 from propensa.functions import dates
 from propensa.sources import sessions, store, tables
+from propensa.sources.sessions import CLEAN_SESSIONS_SQL
 from propensa.streaming.sink import SnapshotSink
 
 FIRST_OUTCOME_WEEK = dt.date(2024, 1, 7)
@@ -163,3 +164,48 @@ def stream_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_weekly_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly conversion outcomes streamed from the session table."""
     return weekly_outcomes(spark, table_source(tables_dir, "ga_sessions"))
+
+
+# DuckDB formulations of the final results of the streams above, kept as
+# independent checks.
+_CONVERSIONS_SQL = """,
+session_totals AS (
+    SELECT f.session_id, f.day, f.user_id, f.n_hits,
+        coalesce(sum(CASE WHEN h.category = 'OP :: Constituir plazo fijo' AND h.action = 'Success' THEN 1 ELSE 0 END), 0) AS conversions,
+        coalesce(sum(CASE WHEN h.category = 'OP :: Transferencias a terceros' AND h.action = 'Success' THEN 1 ELSE 0 END), 0) AS transfers
+    FROM session_facts f LEFT JOIN hit_rows h USING (session_id)
+    GROUP BY f.session_id, f.day, f.user_id, f.n_hits
+)"""
+
+STREAM_DAILY_ACTIVITY_SQL = (
+    "WITH " + CLEAN_SESSIONS_SQL + _CONVERSIONS_SQL + """
+SELECT day AS date, CAST(count(*) AS BIGINT) AS sessions, CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+    CAST(sum(conversions) AS BIGINT) AS conversions,
+    CAST(count(DISTINCT CASE WHEN conversions > 0 THEN user_id END) AS BIGINT) AS converters
+FROM session_totals GROUP BY day"""
+)
+
+STREAM_USER_ACTIVITY_SQL = (
+    "WITH " + CLEAN_SESSIONS_SQL + _CONVERSIONS_SQL + """,
+sections AS (
+    SELECT user_id, CAST(count(DISTINCT section) AS BIGINT) AS distinct_sections,
+        CAST(max(CASE WHEN section = 'inversiones' THEN 1 ELSE 0 END) AS BIGINT) AS seccion_inversiones
+    FROM hit_rows WHERE user_id IS NOT NULL GROUP BY user_id
+)
+SELECT t.user_id, CAST(count(*) AS BIGINT) AS sessions, max(t.day) AS last_date,
+    CAST(sum(t.transfers) AS BIGINT) AS transferencias, CAST(sum(t.conversions) AS BIGINT) AS pf,
+    coalesce(any_value(s.distinct_sections), 0) AS distinct_sections,
+    coalesce(any_value(s.seccion_inversiones), 0) AS seccion_inversiones
+FROM session_totals t LEFT JOIN sections s USING (user_id)
+WHERE t.user_id IS NOT NULL GROUP BY t.user_id"""
+)
+
+STREAM_WEEKLY_OUTCOMES_SQL = (
+    "WITH " + CLEAN_SESSIONS_SQL + """,
+weeks AS (SELECT CAST(w AS DATE) AS week FROM range(DATE '2024-01-07', DATE '2024-07-01', INTERVAL 7 DAY) t(w))
+SELECT w.week, h.user_id,
+    CAST(max(CASE WHEN h.category = 'OP :: Constituir plazo fijo' AND h.action = 'Success' THEN 1 ELSE 0 END) AS BIGINT) AS label
+FROM hit_rows h JOIN weeks w ON h.day BETWEEN w.week - 7 AND w.week - 1
+WHERE h.user_id IS NOT NULL
+GROUP BY ALL"""
+)

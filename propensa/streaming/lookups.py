@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from propensa.operators import predictions as preds
+from propensa.plans.predictions import LOOKUP_PROBABILITY_SQL
 from propensa.sources import store, tables
 from propensa.streaming.activity import table_source
 
@@ -38,3 +39,7 @@ def stream_lookup_probability(spark: SparkSession, tables_dir: str) -> DataFrame
     return lookup_stream(
         spark, table_source(tables_dir, "lookup_requests"), tables.predictions(spark, tables_dir)
     )
+
+
+# The streamed answers equal the batch lookup; its DuckDB check applies.
+STREAM_LOOKUP_PROBABILITY_SQL = LOOKUP_PROBABILITY_SQL
