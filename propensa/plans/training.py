@@ -11,6 +11,7 @@ folder, which cuts the lineage so a lost executor recomputes from there.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +40,24 @@ class Prepared:
     balanced: DataFrame  # user_id, label, features, synthetic
 
 
+def split_rows(rows: DataFrame) -> DataFrame:
+    """The seeded 80/20 split of a training set, checkpointed."""
+    return sampling.stratified_split(
+        rows.checkpoint(), "label", "user_id", config.TEST_FRACTION, config.SPLIT_SEED
+    ).checkpoint()
+
+
 def split_training_set(spark: SparkSession, tables_dir: str, anchor: dt.date) -> DataFrame:
-    rows = feature_jobs.training_set(spark, tables_dir, anchor).checkpoint()
-    return sampling.stratified_split(rows, "label", "user_id", config.TEST_FRACTION, config.SPLIT_SEED).checkpoint()
+    return split_rows(feature_jobs.training_set(spark, tables_dir, anchor))
 
 
 def prepare(spark: SparkSession, tables_dir: str, anchor: dt.date) -> Prepared:
-    split = split_training_set(spark, tables_dir, anchor)
+    return prepare_rows(feature_jobs.training_set(spark, tables_dir, anchor), anchor)
+
+
+def prepare_rows(rows: DataFrame, anchor: dt.date) -> Prepared:
+    """Split, fit the preparation on the training part and balance it."""
+    split = split_rows(rows)
     train_rows = split.where(F.col("split") == "train")
     prep = preprocess.fit(train_rows)
     assembled = prep.transform(train_rows, "user_id", "label")
@@ -74,20 +86,13 @@ def holdout_summary(rows: DataFrame, anchor: dt.date) -> DataFrame:
         F.col("proba").alias("predicted_value"),
         F.col("label").alias("true_value"),
     )
-    # Strict threshold: move scores of exactly 0.5 below it by testing > t.
-    summary = evaluation.summarize(pairs.withColumn("predicted_value", F.col("predicted_value")), threshold=_after(config.HOLDOUT_THRESHOLD))
+    # The holdout rule is strict (> 0.5): ">= the next double above 0.5".
+    summary = evaluation.summarize(pairs, threshold=math.nextafter(config.HOLDOUT_THRESHOLD, math.inf))
     return summary.select(
         F.lit(anchor).alias("training_date"), "tn", "fp", "fn", "tp", "precision", "recall", "f1_score", "roc_auc"
     )
 
 
-def _after(x: float) -> float:
-    """Smallest double above ``x``: ``>= _after(x)`` is ``> x``."""
-    import math
-
-    return math.nextafter(x, math.inf)
-
-
 def train(
     spark: SparkSession,
     tables_dir: str,
@@ -97,8 +102,22 @@ def train(
     register: bool = True,
 ) -> DataFrame:
     """One training run; returns its registry row."""
+    return train_rows(
+        spark, feature_jobs.training_set(spark, tables_dir, anchor), anchor, target, name, register
+    )
+
+
+def train_rows(
+    spark: SparkSession,
+    rows: DataFrame,
+    anchor: dt.date,
+    target: store.Store,
+    name: str | None = None,
+    register: bool = True,
+) -> DataFrame:
+    """Train on a training-set DataFrame: fit, save, measure, register."""
     name = name or config.model_name(anchor)
-    run = prepare(spark, tables_dir, anchor)
+    run = prepare_rows(rows, anchor)
     fitted = forest.fit(run.balanced)
     model = forest.assemble(run.prep, fitted)
     forest.save(model, target.model_path(name))
