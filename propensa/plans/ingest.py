@@ -84,7 +84,7 @@ def _deliveries(spark: SparkSession, tables_dir: str, **latest) -> DataFrame:
     return per_export.groupBy("session_id").agg(
         F.sum("rows").cast("bigint").alias("deliveries"),
         F.count("*").cast("bigint").alias("copies"),
-        F.max_by(F.struct("exportedAt", *names), "exportedAt").alias("latest"),
+        F.max(F.struct("exportedAt", *names)).alias("latest"),
     )
 
 
