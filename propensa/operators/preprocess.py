@@ -122,15 +122,23 @@ class Preparation:
         return SQLTransformer(statement=self.statement())
 
 
-def fit(rows: DataFrame) -> Preparation:
+def fit(rows: DataFrame, category_rows: DataFrame | None = None) -> Preparation:
     """Means and population deviations of the scaled counts and the sorted
-    distinct user-type codes, in one aggregation."""
+    distinct user-type codes, in one aggregation.
+
+    ``category_rows`` (default ``rows``) supplies the codes; training passes
+    the whole training set so that its own holdout never meets a code
+    without a slot, while the scaling statistics come from training rows.
+    """
     aggs = []
     for name in config.SCALED_FEATURES:
         aggs += [F.avg(F.col(name).cast("double")), F.stddev_pop(F.col(name).cast("double"))]
-    aggs.append(F.array_sort(F.collect_set(config.CATEGORICAL_FEATURE)))
+    codes = F.array_sort(F.collect_set(config.CATEGORICAL_FEATURE))
+    if category_rows is None:
+        aggs.append(codes)
     row = rows.agg(*aggs).first()
     n = len(config.SCALED_FEATURES)
     means = tuple(float(row[2 * i] or 0.0) for i in range(n))
     sds = tuple(float(row[2 * i + 1] or 0.0) for i in range(n))
-    return Preparation(means, sds, tuple(int(c) for c in (row[2 * n] or [])))
+    found = row[2 * n] if category_rows is None else category_rows.agg(codes).first()[0]
+    return Preparation(means, sds, tuple(int(c) for c in (found or [])))

@@ -59,7 +59,7 @@ def prepare_rows(rows: DataFrame, anchor: dt.date) -> Prepared:
     """Split, fit the preparation on the training part and balance it."""
     split = split_rows(rows)
     train_rows = split.where(F.col("split") == "train")
-    prep = preprocess.fit(train_rows)
+    prep = preprocess.fit(train_rows, category_rows=split)
     assembled = prep.transform(train_rows, "user_id", "label")
     reduced = sampling.undersample(
         assembled, "label", "user_id", config.UNDERSAMPLE_RATIO, config.SPLIT_SEED
