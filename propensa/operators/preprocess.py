@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,3 +144,16 @@ def fit(rows: DataFrame, category_rows: DataFrame | None = None) -> Preparation:
     sds = tuple(float(row[2 * i + 1] or 0.0) for i in range(n))
     found = row[2 * n] if category_rows is None else category_rows.agg(codes).first()[0]
     return Preparation(means, sds, tuple(int(c) for c in (found or [])))
+
+
+class Preparer(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """The unfitted preparation as an MLlib stage.
+
+    It can be saved inside an unfitted ``Pipeline`` and loaded elsewhere;
+    fitting it on a feature table yields the ``SQLTransformer`` of the
+    fitted preparation, so ``Pipeline([Preparer(), VectorAssembler(...),
+    RandomForestClassifier(...)])`` describes the whole model.
+    """
+
+    def _fit(self, dataset: DataFrame) -> SQLTransformer:
+        return fit(dataset).transformer()

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -303,20 +304,51 @@ def retrain_backfill(
     first=SAMPLE.span_start,
     last=SAMPLE.span_end,
     target: store.Store | None = None,
+    parallel: int = 4,
 ) -> DataFrame:
-    """Retrain and register a model for every monthly anchor of the span;
-    anchors whose training set cannot be balanced are skipped.  Returns the
-    registry rows appended."""
+    """Retrain and register a model for every monthly anchor of the span.
+
+    Anchors are independent, and one small fit leaves most executors idle,
+    so up to ``parallel`` fits run at once (Spark schedules jobs submitted
+    from several driver threads side by side).  Registry rows are appended
+    afterwards in anchor order, each after its model was saved.  Anchors
+    whose training set cannot be balanced are skipped.  Returns the rows
+    appended.
+    """
     target = target or store.run_store(spark, tables_dir, "retrain_backfill")
-    rows = []
-    for anchor in monthly_anchors(as_date(first), as_date(last)):
+
+    def fit_one(anchor: dt.date) -> DataFrame | None:
         counts = sampling.class_counts(feature_jobs.training_set(spark, tables_dir, anchor), "label")
         if counts.get(1, 0) < 2 or counts.get(0, 0) < 1:
-            continue
-        rows.append(train(spark, tables_dir, anchor, target))
-    if not rows:
-        return spark.createDataFrame([], "training_date date, model string, f1_score double, precision double, recall double, roc_auc double")
-    out = rows[0]
-    for r in rows[1:]:
+            return None
+        return train(spark, tables_dir, anchor, target, register=False)
+
+    anchors = monthly_anchors(as_date(first), as_date(last))
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(anchors)))) as pool:
+        fitted = [row for row in pool.map(fit_one, anchors) if row is not None]
+    for row in fitted:
+        target.append_registry(as_registry_row(row))
+    if not fitted:
+        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in REGISTRY_TYPES))
+    out = fitted[0]
+    for r in fitted[1:]:
         out = out.unionByName(r)
     return out
+
+
+REGISTRY_TYPES = (
+    ("training_date", "date"), ("model", "string"), ("f1_score", "double"),
+    ("precision", "double"), ("recall", "double"), ("roc_auc", "double"),
+)
+
+
+def as_registry_row(row: DataFrame) -> DataFrame:
+    """A training result in the stored registry layout."""
+    return row.select(
+        F.date_format("training_date", "yyyy-MM-dd").alias("training_date"),
+        F.col("model").alias("file_name_in_bucket"),
+        "f1_score",
+        "precision",
+        "recall",
+        F.col("roc_auc").alias("roc_acu"),
+    )

@@ -47,3 +47,16 @@ def test_unseen_user_type_fails(spark):
     batch = _rows(spark, [("z", 1, 1, 1, 3)])
     with pytest.raises(Exception):
         prep.transform(batch, "user_id").collect()
+
+
+def test_unfitted_preparation_round_trip(spark, scratch):
+    from pyspark.ml import Pipeline
+
+    df = _rows(spark, [("a", 1, 4, 0, 1), ("b", 7, 2, 3, 3), ("c", 3, 3, 1, 2)])
+    path = f"{scratch}/unfitted"
+    Pipeline(stages=[preprocess.Preparer()]).write().overwrite().save(path)
+    fitted = Pipeline.load(path).fit(df)
+    prep = preprocess.fit(df)
+    direct = {r["user_id"]: r["features"] for r in prep.transform(df, "user_id").collect()}
+    for r in fitted.transform(df).collect():
+        assert [r[s] for s in prep.slot_names()] == pytest.approx(direct[r["user_id"]])
