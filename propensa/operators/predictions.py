@@ -59,18 +59,20 @@ def upsert(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def lookup(requests: DataFrame, current: DataFrame) -> DataFrame:
+def lookup(requests: DataFrame, current: DataFrame, *keep: str) -> DataFrame:
     """Answer each request (unique request_id) from the current scores.
 
     Matching is plain equality on the raw text: no trimming or folding, and a
     NULL id matches nothing.  The test account is asked for often; the
     score side holds one row per user, and adaptive execution splits a hot
-    request partition in this outer join.
+    request partition in this outer join.  ``keep`` names request columns
+    carried to the answer.
     """
     scores = current.select("user_id", "proba", "predicted_week", F.lit(True).alias("_hit"))
     return requests.join(scores, "user_id", "left").select(
         "request_id",
         "user_id",
+        *keep,
         F.coalesce(F.col("_hit"), F.lit(False)).alias("found"),
         "proba",
         "predicted_week",

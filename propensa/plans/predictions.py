@@ -44,10 +44,7 @@ def lookup_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lookup_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily lookups per caller: requests, answered, missing and malformed ids."""
     requests = preds.unique_requests(tables.lookup_requests(spark, tables_dir))
-    answered = preds.lookup(requests.select("request_id", "user_id"), preds.latest(tables.predictions(spark, tables_dir)))
-    joined = requests.select("request_id", "requested_at", "caller").join(
-        answered.select("request_id", "user_id", "found"), "request_id"
-    )
+    joined = preds.lookup(requests, preds.latest(tables.predictions(spark, tables_dir)), "requested_at", "caller")
     uid = F.col("user_id")
     missing = uid.isNull() | (uid == F.lit(""))
     return joined.groupBy(F.to_date("requested_at").alias("day"), "caller").agg(
