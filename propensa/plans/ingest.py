@@ -250,3 +250,99 @@ FROM (
     )
 )"""
 )
+
+
+# Tracked events of the funnel report: (name, category).
+FUNNEL_EVENTS = (("transfer", config.TRANSFER_CATEGORY), ("deposit", config.CONVERSION_CATEGORY))
+
+
+def _folded(text):
+    return F.lower(F.trim(text))
+
+
+def event_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly funnel of the tracked operations with a spelling check.
+
+    For every outcome week (Sunday W, days W-7..W-1) and tracked operation:
+    hits started, succeeded (exact spelling, what the features count),
+    succeeded only after case and space folding (missed by the features),
+    errors and cancels, and identified users with an exact success.  Each
+    clean session is summarised row-locally first, so only a few numbers
+    per session and operation reach the shuffle.
+    """
+    hits = F.col("hits")
+
+    def counts(category: str):
+        def exact_cat(h):
+            return h["category"] == F.lit(category)
+
+        def folded_cat(h):
+            return _folded(h["category"]) == F.lit(category.lower())
+
+        def exact_success(h):
+            return exact_cat(h) & (h["action"] == F.lit(config.SUCCESS_ACTION))
+
+        def action(h):
+            return _folded(h["action"])
+
+        def n(pred):
+            return F.coalesce(F.size(F.filter(hits, pred)), F.lit(0)).cast("bigint")
+
+        return (
+            n(lambda h: folded_cat(h) & (action(h) == "start")),
+            n(exact_success),
+            n(lambda h: folded_cat(h) & (action(h) == "success") & ~exact_success(h)),
+            n(lambda h: folded_cat(h) & (action(h) == "error")),
+            n(lambda h: folded_cat(h) & (action(h) == "cancel")),
+        )
+
+    per_session = []
+    for name, category in FUNNEL_EVENTS:
+        started, succeeded, variant, errors, cancels = counts(category)
+        per_session.append(
+            F.struct(
+                F.lit(name).alias("event"),
+                started.alias("started"),
+                succeeded.alias("succeeded"),
+                variant.alias("succeeded_variant_spelling"),
+                errors.alias("errors"),
+                cancels.alias("cancels"),
+            )
+        )
+    clean = sessions.clean(spark, tables_dir, user_id=sessions.user_id(), hits=sessions.hit_records())
+    rows = clean.select(
+        F.next_day("date", "Sun").alias("week"), "user_id", F.explode(F.array(*per_session)).alias("e")
+    ).select("week", "user_id", "e.*")
+    return rows.groupBy("week", "event").agg(
+        F.sum("started").cast("bigint").alias("started"),
+        F.sum("succeeded").cast("bigint").alias("succeeded"),
+        F.sum("succeeded_variant_spelling").cast("bigint").alias("succeeded_variant_spelling"),
+        F.sum("errors").cast("bigint").alias("errors"),
+        F.sum("cancels").cast("bigint").alias("cancels"),
+        F.count_distinct(F.when(F.col("succeeded") > 0, F.col("user_id"))).cast("bigint").alias("converters"),
+    )
+
+
+EVENT_FUNNEL_SQL = (
+    "WITH " + CLEAN_SESSIONS_SQL + """,
+tracked AS (
+    SELECT 'transfer' AS event, 'OP :: Transferencias a terceros' AS category
+    UNION ALL SELECT 'deposit', 'OP :: Constituir plazo fijo'
+),
+per_session AS (
+    SELECT CAST(f.day + INTERVAL 1 DAY * (7 - dayofweek(f.day)) AS DATE) AS week, f.user_id, t.event,
+        count_if(lower(trim(h.category)) = lower(t.category) AND lower(trim(h.action)) = 'start') AS started,
+        count_if(h.category = t.category AND h.action = 'Success') AS succeeded,
+        count_if(lower(trim(h.category)) = lower(t.category) AND lower(trim(h.action)) = 'success'
+                 AND NOT (h.category = t.category AND h.action = 'Success')) AS succeeded_variant_spelling,
+        count_if(lower(trim(h.category)) = lower(t.category) AND lower(trim(h.action)) = 'error') AS errors,
+        count_if(lower(trim(h.category)) = lower(t.category) AND lower(trim(h.action)) = 'cancel') AS cancels
+    FROM session_facts f CROSS JOIN tracked t LEFT JOIN hit_rows h ON h.session_id = f.session_id
+    GROUP BY ALL
+)
+SELECT week, event, CAST(sum(started) AS BIGINT) AS started, CAST(sum(succeeded) AS BIGINT) AS succeeded,
+    CAST(sum(succeeded_variant_spelling) AS BIGINT) AS succeeded_variant_spelling,
+    CAST(sum(errors) AS BIGINT) AS errors, CAST(sum(cancels) AS BIGINT) AS cancels,
+    CAST(count(DISTINCT CASE WHEN succeeded > 0 THEN user_id END) AS BIGINT) AS converters
+FROM per_session GROUP BY week, event"""
+)

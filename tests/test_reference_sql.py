@@ -15,6 +15,7 @@ CASES = [
     (ingest, "explode_hits"),
     (ingest, "session_dimensions"),
     (ingest, "portfolio_features"),
+    (ingest, "event_funnel"),
     (features, "daily_profiles"),
     (features, "latest_profile"),
     (features, "user_activity"),
