@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from propensa import config
 from propensa.config import SAMPLE, as_date
-from propensa.operators import forest, preprocess, sampling, smote
+from propensa.operators import forest, lineage, preprocess, sampling, smote
 from propensa.operators import registry as reg
 from propensa.plans import evaluation
 from propensa.plans import features as feature_jobs
@@ -43,9 +43,9 @@ class Prepared:
 
 def split_rows(rows: DataFrame) -> DataFrame:
     """The seeded 80/20 split of a training set, checkpointed."""
-    return sampling.stratified_split(
-        rows.checkpoint(), "label", "user_id", config.TEST_FRACTION, config.SPLIT_SEED
-    ).checkpoint()
+    return lineage.cut(
+        sampling.stratified_split(lineage.cut(rows), "label", "user_id", config.TEST_FRACTION, config.SPLIT_SEED)
+    )
 
 
 def split_training_set(spark: SparkSession, tables_dir: str, anchor: dt.date) -> DataFrame:
@@ -62,10 +62,10 @@ def prepare_rows(rows: DataFrame, anchor: dt.date) -> Prepared:
     train_rows = split.where(F.col("split") == "train")
     prep = preprocess.fit(train_rows, category_rows=split)
     assembled = prep.transform(train_rows, "user_id", "label")
-    reduced = sampling.undersample(
-        assembled, "label", "user_id", config.UNDERSAMPLE_RATIO, config.SPLIT_SEED
-    ).checkpoint()
-    balanced = smote.smote(reduced, config.SMOTE_NEIGHBORS, config.SPLIT_SEED).checkpoint()
+    reduced = lineage.cut(
+        sampling.undersample(assembled, "label", "user_id", config.UNDERSAMPLE_RATIO, config.SPLIT_SEED)
+    )
+    balanced = lineage.cut(smote.smote(reduced, config.SMOTE_NEIGHBORS, config.SPLIT_SEED))
     return Prepared(anchor, split, prep, balanced)
 
 
@@ -214,14 +214,14 @@ def undersample(spark: SparkSession, tables_dir: str, training_date=SAMPLE.train
 
 def minority_neighbors(spark: SparkSession, tables_dir: str, training_date=SAMPLE.training_date) -> DataFrame:
     """The k = min(5, m - 1) nearest positive rows of every positive row."""
-    assembled = assemble_features(spark, tables_dir, training_date).where(F.col("label") == 1).checkpoint()
+    assembled = lineage.cut(assemble_features(spark, tables_dir, training_date).where(F.col("label") == 1))
     k = smote.neighbor_count(assembled.count(), config.SMOTE_NEIGHBORS)
     return smote.minority_neighbors(assembled.select("user_id", "features"), k, config.SPLIT_SEED)
 
 
 def smote_rows(spark: SparkSession, tables_dir: str, training_date=SAMPLE.training_date) -> DataFrame:
     """The training rows balanced with synthetic positive rows."""
-    assembled = assemble_features(spark, tables_dir, training_date).checkpoint()
+    assembled = lineage.cut(assemble_features(spark, tables_dir, training_date))
     return smote.smote(assembled, config.SMOTE_NEIGHBORS, config.SPLIT_SEED)
 
 
