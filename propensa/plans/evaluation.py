@@ -9,6 +9,7 @@ once whatever the number of metrics.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,17 +168,18 @@ def evaluate_week(
 ) -> DataFrame:
     """Weekly evaluation of the stored scores, appended to the evaluation log.
 
-    Returns the logged rows, read back from the log so the result is exactly
-    what was stored.
+    Each run's rows carry the evaluated week and a run id; the job returns
+    this run's rows read back from the log, exactly as stored.
     """
     week = as_date(week)
     target = target or store.run_store(spark, tables_dir, "evaluate_week")
-    rows = evaluate(spark, tables_dir, target.predictions(spark), week).withColumn(
-        "evaluated_week", F.lit(week)
+    run_id = uuid.uuid4().hex
+    rows = evaluate(spark, tables_dir, target.predictions(spark), week).withColumns(
+        {"evaluated_week": F.lit(week), "run_id": F.lit(run_id)}
     )
     target.append_evaluations(rows)
     logged = spark.read.parquet(target.evaluations_path)
-    return logged.where(F.col("evaluated_week") == F.lit(week)).select(*EVALUATION_COLUMNS)
+    return logged.where(F.col("run_id") == F.lit(run_id)).select(*EVALUATION_COLUMNS)
 
 
 def evaluate_all_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
