@@ -72,11 +72,19 @@ def model_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ascii_number(text) -> F.Column:
-    """The text with surrounding spaces removed read as a whole number; 0 when
-    empty or not all ASCII digits (and for numbers too long to hold)."""
+STAND_IN_MODULUS = 101
+
+
+def number_mod(text, modulus: int) -> F.Column:
+    """The text with surrounding spaces removed, read as a whole number of any
+    length, modulo ``modulus``; 0 when empty or not all ASCII digits.
+    Digits are folded one by one, so long ids never overflow."""
     trimmed = F.btrim(text, F.lit(" "))
-    return F.when(trimmed.rlike("^[0-9]{1,18}$"), trimmed.cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    digits = F.split(trimmed, "", -1)
+    folded = F.aggregate(
+        digits, F.lit(0).cast("bigint"), lambda acc, d: (acc * 10 + d.cast("bigint")) % modulus
+    )
+    return F.when(trimmed.rlike("^[0-9]+$"), folded).otherwise(F.lit(0).cast("bigint"))
 
 
 def stand_in_scores(spark: SparkSession, tables_dir: str, week: dt.date, model: str) -> DataFrame:
@@ -86,10 +94,10 @@ def stand_in_scores(spark: SparkSession, tables_dir: str, week: dt.date, model:
     Used to exercise the merge and the evaluation replay without a model.
     """
     users = feature_jobs.scoring_features(spark, tables_dir, week).select("user_id")
-    n = ascii_number(F.col("user_id"))
+    n = number_mod(F.col("user_id"), STAND_IN_MODULUS)
     return users.select(
         "user_id",
-        (F.pmod(n * 37 + F.lit(week.day), F.lit(101)).cast("double") / 100).alias("proba"),
+        (F.pmod(n * 37 + F.lit(week.day), F.lit(STAND_IN_MODULUS)).cast("double") / 100).alias("proba"),
         F.lit(model).alias("model"),
         F.lit(week.isoformat()).alias("predicted_week"),
     )

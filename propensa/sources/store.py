@@ -59,11 +59,16 @@ def digest(text: str) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:12]
 
 
+# Version of the layout of stored state; a new version starts from fresh
+# folders instead of reading state written in an older layout.
+STATE_VERSION = "v1"
+
+
 def workspace(spark: SparkSession, kind: str, key: str | None = None) -> str:
     """A folder under the shared root: ``kind/key`` when a stable key is given
     (so a rerun finds earlier work), else a fresh folder for this run."""
     leaf = key if key is not None else uuid.uuid4().hex
-    return f"{shared_root(spark)}/propensa/{kind}/{leaf}"
+    return f"{shared_root(spark)}/propensa/{STATE_VERSION}/{kind}/{leaf}"
 
 
 @dataclass(frozen=True)

@@ -90,3 +90,13 @@ def test_snapshots_survive_a_stopped_write(spark, scratch):
 def test_store_rejects_missing_checkpoint_dir():
     with pytest.raises(Exception):
         store.Store(root="").registry(None)
+
+
+def test_stand_in_number_of_any_length(spark):
+    from pyspark.sql import functions as F
+
+    from propensa.plans.predictions import number_mod
+
+    ids = ["  123 ", "", "12a", "9" * 60, "\t5", "10000438461"]
+    got = [r["m"] for r in spark.createDataFrame([(i,) for i in ids], "u string").select(number_mod(F.col("u"), 101).alias("m")).collect()]
+    assert got == [123 % 101, 0, 0, int("9" * 60) % 101, 0, 10000438461 % 101]
