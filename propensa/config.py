@@ -1,7 +1,7 @@
 """Fixed vocabulary of the workload: dimension indexes, event names, tokens,
 window offsets and feature roles.
 
-The values mirror the analytics export the jobs read and the model contract
+The values mirror the analytics export the jobs read and the model input layout
 the stored forests were trained with; changing them changes results.
 """
 

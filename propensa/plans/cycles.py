@@ -36,8 +36,14 @@ def weekly_cycle(
     return evaluated
 
 
-def _cycle_log(target: store.Store, week: dt.date) -> str:
-    return f"{target.root}/cycle_evaluations/week={week.isoformat()}"
+def _replay_folder(target: store.Store) -> str:
+    return f"{target.root}/replay"
+
+
+def completed_cycles(spark: SparkSession, target: store.Store, weeks) -> list[dt.date]:
+    """Weeks whose cycle has a complete merged table in the store."""
+    base = _replay_folder(target)
+    return [w for w in weeks if store.latest_attempt(spark, f"{base}/week={w.isoformat()}", "table/_SUCCESS")]
 
 
 def replay_weekly_cycles(
@@ -48,28 +54,35 @@ def replay_weekly_cycles(
 ) -> DataFrame:
     """Replay weekly cycles with stand-in scores, carrying the table forward.
 
-    Cycle i evaluates the current table for its week, writes that evaluation,
-    then merges the week's stand-in scores into snapshot i + 1.  The store is
-    keyed by the input tables and weeks, so a rerun picks up where a stopped
-    one ended.
+    Each cycle evaluates the current table for its week, writes that
+    evaluation, then writes the table merged with the week's stand-in scores;
+    both go to a new attempt folder of the week, and the cycle counts as done
+    once its table is complete.  The store is keyed by the input tables and
+    weeks, so a rerun skips finished cycles and resumes at the first
+    unfinished one.  Folders are never replaced.
     """
     weeks = [as_date(w) for w in weeks]
     key = store.sessions_dir_key(tables_dir, *[w.isoformat() for w in weeks])
     target = target or store.Store(root=store.workspace(spark, "replays", key), seed_dir=tables_dir)
+    base = _replay_folder(target)
     registry = target.registry(spark)
-    if not target.snapshots(spark):
-        start = preds.latest(tables.predictions(spark, tables_dir)).drop("copies")
-        target.write_snapshot(spark, start, version=1)
-    for i, week in enumerate(weeks):
-        if (i + 2) in target.snapshots(spark):
-            continue
-        current = spark.read.schema(tables.PREDICTIONS).parquet(target.snapshot_path(i + 1))
-        evaluation.evaluate(spark, tables_dir, current, week).write.mode("overwrite").parquet(_cycle_log(target, week))
-        chosen = reg.model_for(registry, week)
-        new = prediction_jobs.stand_in_scores(spark, tables_dir, week, chosen[0] if chosen else None)
-        merged = preds.upsert(current, new)
-        target.write_snapshot(spark, merged, version=i + 2)
-    logs = [spark.read.parquet(_cycle_log(target, w)) for w in weeks]
+    current = store.latest_attempt(spark, f"{base}/initial")
+    if current is None:
+        current = store.new_attempt(f"{base}/initial")
+        preds.latest(tables.predictions(spark, tables_dir)).drop("copies").write.parquet(current)
+    logs = []
+    for week in weeks:
+        folder = f"{base}/week={week.isoformat()}"
+        done = store.latest_attempt(spark, folder, "table/_SUCCESS")
+        if done is None:
+            done = store.new_attempt(folder)
+            table = spark.read.schema(tables.PREDICTIONS).parquet(current)
+            evaluation.evaluate(spark, tables_dir, table, week).write.parquet(f"{done}/evaluation")
+            chosen = reg.model_for(registry, week)
+            new = prediction_jobs.stand_in_scores(spark, tables_dir, week, chosen[0] if chosen else None)
+            preds.upsert(table, new).write.parquet(f"{done}/table")
+        logs.append(spark.read.parquet(f"{done}/evaluation"))
+        current = f"{done}/table"
     out = logs[0]
     for log in logs[1:]:
         out = out.unionByName(log)

@@ -121,9 +121,10 @@ def train_rows(
     run = prepare_rows(rows, anchor)
     fitted = forest.fit(run.balanced)
     model = forest.assemble(run.prep, fitted)
-    forest.save(model, target.model_path(name))
-    run.prep.to_frame(spark).write.mode("overwrite").parquet(target.preparation_path(name))
-    metrics = holdout_summary(holdout(forest.load(target.model_path(name)), run.split), anchor).first()
+    path = target.new_model_path(name)
+    forest.save(model, path)
+    run.prep.to_frame(spark).write.parquet(target.preparation_path(path))
+    metrics = holdout_summary(holdout(forest.load(path), run.split), anchor).first()
     row = spark.createDataFrame(
         [(anchor.isoformat(), name, metrics["f1_score"], metrics["precision"], metrics["recall"], metrics["roc_auc"])],
         tables.REGISTRY,
@@ -142,9 +143,9 @@ def train_rows(
 
 def ensure_model(spark: SparkSession, tables_dir: str, target: store.Store, name: str, trained: dt.date):
     """Load a stored model by name, training it first if it is missing."""
-    if not store.exists(spark, f"{target.model_path(name)}/metadata/_SUCCESS"):
+    if target.model_path(spark, name) is None:
         train(spark, tables_dir, trained, target, name=name, register=False)
-    return forest.load(target.model_path(name))
+    return forest.load(target.model_path(spark, name))
 
 
 def chosen_model(spark: SparkSession, target: store.Store, week: dt.date) -> tuple[str, dt.date]:

@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         requests = preds.unique_requests(tables.lookup_requests(spark, args.tables))
         answers = preds.lookup(requests, preds.latest(target.predictions(spark)))
-        answers.write.mode("overwrite").parquet(args.out or f"{root}/lookups")
+        answers.write.parquet(args.out or store.new_attempt(f"{root}/lookups"))
 
 
 if __name__ == "__main__":

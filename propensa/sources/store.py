@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -42,6 +43,28 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+ATTEMPT_PREFIX = "attempt="
+
+
+def new_attempt(folder: str) -> str:
+    """A fresh write-once folder under ``folder``; names sort by creation time."""
+    return f"{folder}/{ATTEMPT_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_attempt(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
+    """The newest attempt under ``folder`` whose ``marker`` exists.
+
+    Writers never replace a folder: a rerun writes a new attempt that
+    supersedes the older ones, and an attempt stopped half way has no marker
+    and is ignored.
+    """
+    names = [n for n in list_dirs(spark, folder) if n.startswith(ATTEMPT_PREFIX)]
+    for name in sorted(names, reverse=True):
+        if exists(spark, f"{folder}/{name}/{marker}"):
+            return f"{folder}/{name}"
+    return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
@@ -50,6 +73,8 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             root = None
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
     return root.rstrip("/")
@@ -61,7 +86,7 @@ def digest(text: str) -> str:
 
 # Version of the layout of stored state; a new version starts from fresh
 # folders instead of reading state written in an older layout.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def workspace(spark: SparkSession, kind: str, key: str | None = None) -> str:
@@ -90,11 +115,19 @@ class Store:
     def models(self) -> str:
         return self.models_root or f"{self.root}/models"
 
-    def model_path(self, name: str) -> str:
-        return f"{self.models}/{name}"
+    def new_model_path(self, name: str) -> str:
+        """Where a new training of ``name`` is written; it supersedes earlier
+        trainings of the same name once complete."""
+        return new_attempt(f"{self.models}/{name}")
+
+    def model_path(self, spark: SparkSession, name: str) -> str | None:
+        """The newest complete model saved under ``name`` (model and its
+        preparation both written), or None."""
+        return latest_attempt(spark, f"{self.models}/{name}", "preparation/_SUCCESS")
 
-    def preparation_path(self, name: str) -> str:
-        return f"{self.models}/{name}/preparation"
+    @staticmethod
+    def preparation_path(model_path: str) -> str:
+        return f"{model_path}/preparation"
 
     @property
     def registry_path(self) -> str:
@@ -152,21 +185,19 @@ class Store:
             return tables.predictions(spark, self.seed_dir)
         return spark.createDataFrame([], tables.PREDICTIONS)
 
-    def write_snapshot(self, spark: SparkSession, table: DataFrame, version: int | None = None) -> int:
-        """Write ``table`` as a snapshot and return its version.
+    def write_snapshot(self, spark: SparkSession, table: DataFrame) -> int:
+        """Write ``table`` as the next snapshot and return its version.
 
-        Without ``version`` it is numbered after every folder present, so a
-        leftover folder of a stopped write (no ``_SUCCESS``) is never reused.
-        With ``version`` (a replay step) that folder is rewritten as a whole.
+        It is numbered after every folder present, so a leftover folder of a
+        stopped write (no ``_SUCCESS``) is never reused or replaced.
         """
-        if version is None:
-            present = [
-                int(n[len(SNAPSHOT_PREFIX):])
-                for n in list_dirs(spark, self.predictions_path)
-                if n.startswith(SNAPSHOT_PREFIX)
-            ]
-            version = max(present, default=0) + 1
-        table.select(*tables.PREDICTIONS.fieldNames()).write.mode("overwrite").parquet(self.snapshot_path(version))
+        present = [
+            int(n[len(SNAPSHOT_PREFIX):])
+            for n in list_dirs(spark, self.predictions_path)
+            if n.startswith(SNAPSHOT_PREFIX)
+        ]
+        version = max(present, default=0) + 1
+        table.select(*tables.PREDICTIONS.fieldNames()).write.parquet(self.snapshot_path(version))
         return version
 
 

@@ -4,8 +4,9 @@ A streaming aggregation in update mode emits, per micro-batch, the groups
 whose running values changed.  The sink merges them into the previous
 snapshot (new rows replace old ones with the same key) and writes the
 result as the snapshot of that batch id.  A batch that is retried after a
-failure rewrites its own snapshot from the same previous one, so a restart
-from the query's checkpoint neither loses nor double counts anything.
+failure writes a new attempt of its snapshot from the same previous one
+(folders are never replaced), so a restart from the query's checkpoint
+neither loses nor double counts anything.
 """
 
 from __future__ import annotations
@@ -24,19 +25,21 @@ class SnapshotSink:
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
-    def _versions(self, spark: SparkSession) -> list[int]:
+    def _batch(self, batch_id: int) -> str:
+        return f"{self.path}/{PREFIX}{batch_id:09d}"
+
+    def _complete(self, spark: SparkSession) -> list[tuple[int, str]]:
         out = []
         for name in store.list_dirs(spark, self.path):
-            if name.startswith(PREFIX) and store.exists(spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append(int(name[len(PREFIX):]))
+            if name.startswith(PREFIX):
+                attempt = store.latest_attempt(spark, f"{self.path}/{name}")
+                if attempt is not None:
+                    out.append((int(name[len(PREFIX):]), attempt))
         return sorted(out)
 
-    def _at(self, version: int) -> str:
-        return f"{self.path}/{PREFIX}{version:09d}"
-
     def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        versions = [v for v in self._versions(spark) if before is None or v < before]
-        return spark.read.parquet(self._at(versions[-1])) if versions else None
+        done = [(b, p) for b, p in self._complete(spark) if before is None or b < before]
+        return spark.read.parquet(done[-1][1]) if done else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -45,7 +48,7 @@ class SnapshotSink:
             merged = batch
         else:
             merged = previous.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(self._at(batch_id))
+        merged.write.parquet(store.new_attempt(self._batch(batch_id)))
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         current = self.latest(spark)

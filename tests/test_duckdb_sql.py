@@ -50,7 +50,7 @@ CASES = [
 
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, tables, module, name):
+def test_matches_duckdb_sql(spark, request, tables, module, name):
     tables_dir = request.getfixturevalue(tables)
     df = getattr(module, name)(spark, tables_dir)
     oracle.assert_same(df, tables_dir, getattr(module, name.upper() + "_SQL"))

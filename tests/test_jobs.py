@@ -51,11 +51,11 @@ def test_replay_resumes(spark, sf001, scratch):
     weeks = cycles.REPLAY_WEEKS
     resumed = store.Store(root=f"{scratch}/resumed", seed_dir=sf001)
     cycles.replay_weekly_cycles(spark, sf001, weeks[:2], target=resumed)
-    assert resumed.snapshots(spark) == [1, 2, 3]
+    assert cycles.completed_cycles(spark, resumed, weeks) == list(weeks[:2])
     got = sorted(cycles.replay_weekly_cycles(spark, sf001, weeks, target=resumed).collect())
     fresh = sorted(cycles.replay_weekly_cycles(spark, sf001, weeks, target=store.Store(root=f"{scratch}/fresh", seed_dir=sf001)).collect())
     assert got == fresh and len(got) >= 4
-    assert resumed.snapshots(spark) == [1, 2, 3, 4, 5]
+    assert cycles.completed_cycles(spark, resumed, weeks) == list(weeks)
 
 
 def test_weekly_rate_matches_weekly_outcomes(spark, sf001):

@@ -39,14 +39,15 @@ def test_planted_signal_and_reload(spark, planted, scratch):
     assert 0 <= row["f1_score"] <= 1
     registered = target.registry(spark).collect()
     assert [r["file_name_in_bucket"] for r in registered] == ["model-2024-06-03.pkl"]
-    model = forest.load(target.model_path("model-2024-06-03.pkl"))
+    path = target.model_path(spark, "model-2024-06-03.pkl")
+    model = forest.load(path)
     a = {r["user_id"]: r["proba"] for r in forest.probability(model, planted, "user_id").collect()}
-    again = forest.load(target.model_path("model-2024-06-03.pkl"))
+    again = forest.load(path)
     b = {
         r["user_id"]: r["proba"]
         for r in forest.probability(again, planted.repartition(5).orderBy(F.rand(2)), "user_id").collect()
     }
     assert a == b
     assert all(0.0 <= p <= 1.0 for p in a.values())
-    prep = spark.read.parquet(target.preparation_path("model-2024-06-03.pkl"))
+    prep = spark.read.parquet(target.preparation_path(path))
     assert prep.count() == 17
