@@ -65,3 +65,10 @@ def test_weekly_rate_matches_weekly_outcomes(spark, sf001):
     assert rate["active"] == outcomes.count()
     assert rate["converters"] == outcomes.where("label = 1").count()
     assert rate["rate"] == pytest.approx(rate["converters"] / rate["active"])
+
+
+def test_scoring_without_an_eligible_model_fails_clearly(spark, sf001, scratch):
+    target = store.Store(root=scratch, seed_dir=sf001)
+    with pytest.raises(LookupError, match="no registered model"):
+        training.score_users(spark, sf001, week=dt.date(2023, 12, 4), target=target)
+    assert target.snapshots(spark) == []
