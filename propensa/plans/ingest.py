@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from propensa import config
 from propensa.config import SAMPLE, as_date
-from propensa.functions import dates
 from propensa.functions import portfolio as pf
 from propensa.sources import sessions
 from propensa.sources.sessions import CLEAN_SESSIONS_SQL
