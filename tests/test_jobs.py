@@ -72,3 +72,51 @@ def test_scoring_without_an_eligible_model_fails_clearly(spark, sf001, scratch):
     with pytest.raises(LookupError, match="no registered model"):
         training.score_users(spark, sf001, week=dt.date(2023, 12, 4), target=target)
     assert target.snapshots(spark) == []
+
+
+def test_resolve_run_dates(spark, scratch):
+    from propensa.plans import registry
+    from propensa.sources import tables
+    from tests import builders
+
+    at = dt.datetime(2024, 6, 17, 12, 0)
+    # Made-up invocations covering each argument shape.
+    calls = [
+        (1, "modelTraining", at, ""),
+        (2, "predictions", at, None),
+        (3, "predictions", at, "week=2024-06-09"),
+        (4, "predictions", at, "week=2024-6-9"),
+        (5, "predictions", at, "week="),
+        (6, "modelEvaluation", at, "week=2024-06-16&week=2024-06-23"),
+        (7, "predictions", at, "foo=bar"),
+        (8, "modelTraining", at, "trigger_date=2024-02-30"),
+    ]
+    builders.write_table(spark, scratch, "function_calls", calls, tables.FUNCTION_CALLS)
+    got = {r["call_id"]: r for r in registry.resolve_run_dates(spark, scratch).collect()}
+    d = dt.date
+    assert (got[1]["valid"], got[1]["anchor"], got[1]["feature_start"], got[1]["target_end"]) == (True, d(2024, 6, 17), d(2024, 4, 10), d(2024, 6, 16))
+    assert (got[2]["anchor"], got[2]["feature_end"], got[2]["target_start"]) == (d(2024, 6, 16), d(2024, 6, 15), None)
+    assert got[3]["anchor"] == d(2024, 6, 9) and got[3]["feature_start"] == d(2024, 4, 10)
+    assert [got[i]["valid"] for i in (4, 5, 8)] == [False, False, False]
+    assert got[4]["anchor"] is None and got[4]["feature_start"] is None
+    assert (got[6]["anchor"], got[6]["target_start"], got[6]["feature_start"]) == (d(2024, 6, 16), d(2024, 6, 9), None)
+    assert got[7]["valid"] and got[7]["anchor"] == d(2024, 6, 16)
+
+
+def test_section_reach_and_quantile_ranks(spark, sf001):
+    from propensa.sources import tables
+
+    hits = ingest.explode_hits(spark, sf001).where(F.col("user_id").isNotNull() & F.col("section").isNotNull())
+    exact = {r["section"]: r["n"] for r in hits.groupBy("section").agg(F.count_distinct("user_id").alias("n")).collect()}
+    for r in approx.approx_section_reach(spark, sf001).collect():
+        assert abs(r["users_estimate"] - exact[r["section"]]) <= 0.05 * exact[r["section"]]
+    scores = {}
+    for r in tables.predictions(spark, sf001).where(F.col("proba").isNotNull()).collect():
+        scores.setdefault((r["model"], r["predicted_week"]), []).append(r["proba"])
+    for r in approx.approx_proba_quantiles(spark, sf001).collect():
+        values = scores[(r["model"], r["predicted_week"])]
+        n = len(values)
+        below = sum(v < r["value"] for v in values)
+        at_or_below = sum(v <= r["value"] for v in values)
+        assert r["value"] in values
+        assert below - 0.01 * n <= r["q"] * n <= at_or_below + 0.01 * n
