@@ -348,3 +348,50 @@ SELECT p.model, p.predicted_week, p.score, p.positives_at, p.negatives_at,
 FROM per_score p JOIN class_counts c USING (model, predicted_week)
 WHERE c.positives > 0 AND c.negatives > 0"""
 )
+
+
+def model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered holdout quality of each model next to the quality its
+    stored scores reached in later weeks.
+
+    One row per (model, predicted_week) of ``evaluate_all_weeks`` whose model
+    is registered: the registry's ROC AUC (averaged over repeated runs of
+    the name), the observed weekly ROC AUC and their gap.  A growing
+    negative gap flags a model that no longer ranks users as it did when
+    trained.
+    """
+    registered = (
+        tables.registry(spark, tables_dir)
+        .groupBy(F.col("file_name_in_bucket").alias("model"))
+        .agg(
+            F.max(dates.strict_iso_date(F.col("training_date"))).alias("training_date"),
+            F.count("*").cast("bigint").alias("registered_runs"),
+            F.avg("roc_acu").alias("registered_roc_auc"),
+        )
+    )
+    weekly = evaluate_all_weeks(spark, tables_dir).select(
+        "model", "predicted_week", F.col("roc_auc").alias("observed_roc_auc")
+    )
+    return weekly.join(registered, "model").select(
+        "model",
+        "predicted_week",
+        "training_date",
+        "registered_runs",
+        "registered_roc_auc",
+        "observed_roc_auc",
+        (F.col("observed_roc_auc") - F.col("registered_roc_auc")).alias("auc_gap"),
+    )
+
+
+MODEL_DRIFT_SQL = (
+    "WITH weekly AS (\n" + EVALUATE_ALL_WEEKS_SQL + """
+),
+registered AS (
+    SELECT file_name_in_bucket AS model, max(CAST(training_date AS DATE)) AS training_date,
+        CAST(count(*) AS BIGINT) AS registered_runs, avg(roc_acu) AS registered_roc_auc
+    FROM model_registry GROUP BY file_name_in_bucket
+)
+SELECT w.model, w.predicted_week, r.training_date, r.registered_runs, r.registered_roc_auc,
+    w.roc_auc AS observed_roc_auc, w.roc_auc - r.registered_roc_auc AS auc_gap
+FROM weekly w JOIN registered r USING (model)"""
+)

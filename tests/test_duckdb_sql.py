@@ -34,6 +34,7 @@ CASES = [
     (evaluation, "score_distribution"),
     (evaluation, "evaluate_week"),
     (evaluation, "evaluate_all_weeks"),
+    (evaluation, "model_drift"),
     (predictions, "latest_predictions"),
     (predictions, "top_scored_users"),
     (predictions, "lookup_probability"),
