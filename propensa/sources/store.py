@@ -86,7 +86,7 @@ def digest(text: str) -> str:
 
 # Version of the layout of stored state; a new version starts from fresh
 # folders instead of reading state written in an older layout.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def workspace(spark: SparkSession, kind: str, key: str | None = None) -> str:

@@ -1,12 +1,17 @@
 """A keyed result table maintained by ``foreachBatch``.
 
 A streaming aggregation in update mode emits, per micro-batch, the groups
-whose running values changed.  The sink merges them into the previous
-snapshot (new rows replace old ones with the same key) and writes the
-result as the snapshot of that batch id.  A batch that is retried after a
-failure writes a new attempt of its snapshot from the same previous one
-(folders are never replaced), so a restart from the query's checkpoint
-neither loses nor double counts anything.
+whose running values changed, each with its full current value.  The sink
+writes just those rows as the batch's delta, so a batch costs what changed,
+not the size of the table.  Every ``compact_every`` batches it writes a full
+table instead (the previous full table merged with the deltas since).  The
+current result is the newest full table overlaid with the later deltas: per
+key, the row of the highest batch id.
+
+Folders are write-once: a batch retried after a failure writes a new
+attempt, readers use the newest attempt with ``_SUCCESS``, and a batch id's
+rows are the same on every attempt.  A restart from the query's checkpoint
+therefore neither loses nor double counts anything.
 """
 
 from __future__ import annotations
@@ -14,42 +19,68 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from propensa.sources import store
 
-PREFIX = "batch="
+DELTA = "delta="
+FULL = "full="
+COMPACT_EVERY = 10
 
 
 class SnapshotSink:
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
 
-    def _batch(self, batch_id: int) -> str:
-        return f"{self.path}/{PREFIX}{batch_id:09d}"
+    def _folder(self, prefix: str, batch_id: int) -> str:
+        return f"{self.path}/{prefix}{batch_id:09d}"
 
-    def _complete(self, spark: SparkSession) -> list[tuple[int, str]]:
+    def _complete(self, spark: SparkSession, prefix: str) -> list[tuple[int, str]]:
         out = []
         for name in store.list_dirs(spark, self.path):
-            if name.startswith(PREFIX):
+            if name.startswith(prefix):
                 attempt = store.latest_attempt(spark, f"{self.path}/{name}")
                 if attempt is not None:
-                    out.append((int(name[len(PREFIX):]), attempt))
+                    out.append((int(name[len(prefix):]), attempt))
         return sorted(out)
 
-    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        done = [(b, p) for b, p in self._complete(spark) if before is None or b < before]
-        return spark.read.parquet(done[-1][1]) if done else None
+    def state(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The result as of all batches with an id below ``before``."""
+
+        def wanted(b: int) -> bool:
+            return before is None or b < before
+
+        fulls = [(b, p) for b, p in self._complete(spark, FULL) if wanted(b)]
+        base_id = fulls[-1][0] if fulls else -1
+        parts = [(b, p) for b, p in ([fulls[-1]] if fulls else [])]
+        parts += [(b, p) for b, p in self._complete(spark, DELTA) if wanted(b) and b > base_id]
+        if not parts:
+            return None
+        frames = [spark.read.parquet(p).withColumn("_batch", F.lit(b)) for b, p in parts]
+        stacked = frames[0]
+        for f in frames[1:]:
+            stacked = stacked.unionByName(f)
+        if len(frames) == 1:
+            return stacked.drop("_batch")
+        values = [c for c in stacked.columns if c not in (*self.keys, "_batch")]
+        newest = stacked.groupBy(*self.keys).agg(F.max(F.struct("_batch", *values)).alias("_row"))
+        return newest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = self.latest(spark, before=batch_id)
+        has_full = any(b < batch_id for b, _ in self._complete(spark, FULL))
+        if has_full and batch_id % self.compact_every != 0:
+            batch.write.parquet(store.new_attempt(self._folder(DELTA, batch_id)))
+            return
+        previous = self.state(spark, before=batch_id)
         if previous is None:
             merged = batch
         else:
             merged = previous.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
-        merged.write.parquet(store.new_attempt(self._batch(batch_id)))
+        merged.write.parquet(store.new_attempt(self._folder(FULL, batch_id)))
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        current = self.latest(spark)
+        current = self.state(spark)
         return current if current is not None else spark.createDataFrame([], schema)

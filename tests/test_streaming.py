@@ -65,3 +65,27 @@ def test_lookup_stream_restart(spark, scratch):
     got = lookups.lookup_stream(spark, f"{source}/*", current, os.path.join(scratch, "out"))
     assert sorted((r["request_id"], r["found"]) for r in got.collect()) == [(1, True), (2, False), (3, False)]
     assert got.where(F.col("request_id") == 1).count() == 1
+
+
+def test_sink_deltas_and_compaction(spark, scratch):
+    from propensa.streaming.sink import SnapshotSink
+
+    sink = SnapshotSink(os.path.join(scratch, "sink"), ["k"], compact_every=3)
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("a", 2)],
+        [("c", 5)],
+        [("b", 7)],
+        [("a", 9), ("d", 1)],
+    ]
+    expected = {}
+    for i, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, "k string, v bigint"), i)
+        expected.update(dict(rows))
+        got = {r["k"]: r["v"] for r in sink.read(spark, "k string, v bigint").collect()}
+        assert got == expected, i
+    # A retried batch writes a new attempt with the same rows.
+    sink(spark.createDataFrame(batches[4], "k string, v bigint"), 4)
+    assert {r["k"]: r["v"] for r in sink.read(spark, "k string, v bigint").collect()} == expected
+    names = sorted(os.listdir(os.path.join(scratch, "sink")))
+    assert names[0].startswith("delta=") and any(n.startswith("full=") for n in names)
