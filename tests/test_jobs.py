@@ -120,3 +120,14 @@ def test_section_reach_and_quantile_ranks(spark, sf001):
         at_or_below = sum(v <= r["value"] for v in values)
         assert r["value"] in values
         assert below - 0.01 * n <= r["q"] * n <= at_or_below + 0.01 * n
+
+
+def test_weekly_cycle_evaluates_before_scoring(spark, sf001, scratch):
+    target = store.Store(root=scratch, seed_dir=sf001)
+    before = sorted(evaluation.evaluate(spark, sf001, target.predictions(spark), dt.date(2024, 6, 30)).collect())
+    logged = sorted(cycles.weekly_cycle(spark, sf001, target=target).collect())
+    assert logged == before
+    assert target.snapshots(spark) == [1]
+    table = target.predictions(spark)
+    assert table.where("predicted_week = '2024-06-30'").count() == features.scoring_features(spark, sf001).count()
+    assert table.groupBy("user_id").count().where("count > 1").count() == 0
