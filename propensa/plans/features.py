@@ -96,6 +96,7 @@ def weekly_conversion_rate(
         F.count("*").alias("active"), F.sum("label").cast("bigint").alias("converters")
     )
     weeks = spark.createDataFrame([(w,) for w in sundays(first_week, last_week)], "week date")
+    # per_week holds at most one row per requested week: safe to broadcast.
     return (
         weeks.join(F.broadcast(per_week), "week", "left")
         .select(
