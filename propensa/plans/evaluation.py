@@ -238,13 +238,17 @@ counts AS (
         CAST(count_if(predicted_value >= 0.5 AND true_value = 1) AS BIGINT) AS tp
     FROM scored GROUP BY model, predicted_week
 ),
+ranked AS (
+    SELECT model, predicted_week, true_value,
+        rank() OVER (PARTITION BY model, predicted_week ORDER BY predicted_value)
+            + (count(*) OVER (PARTITION BY model, predicted_week, predicted_value) - 1) / 2.0 AS mid_rank
+    FROM scored
+),
 auc AS (
-    SELECT a.model, a.predicted_week,
-        CAST(sum(CASE WHEN a.predicted_value > b.predicted_value THEN 1.0
-                      WHEN a.predicted_value = b.predicted_value THEN 0.5 ELSE 0 END) AS DOUBLE) AS credit
-    FROM scored a JOIN scored b
-      ON a.model = b.model AND a.predicted_week = b.predicted_week AND a.true_value = 1 AND b.true_value = 0
-    GROUP BY a.model, a.predicted_week
+    SELECT model, predicted_week,
+        CAST(sum(CASE WHEN true_value = 1 THEN mid_rank ELSE 0 END)
+             - count_if(true_value = 1) * (count_if(true_value = 1) + 1) / 2.0 AS DOUBLE) AS credit
+    FROM ranked GROUP BY model, predicted_week
 ),
 class_counts AS (
     SELECT model, predicted_week, CAST(count_if(true_value = 1) AS BIGINT) AS positives,
@@ -319,14 +323,18 @@ FROM predictions WHERE proba IS NOT NULL GROUP BY ALL"""
 
 THRESHOLD_SWEEP_SQL = (
     "WITH " + sessions.CLEAN_SESSIONS_SQL + "," + _EVALUATION_ROWS_SQL + """,
-thresholds AS (SELECT CAST(CAST(i AS DECIMAL(4, 2)) * 0.05 AS DOUBLE) AS threshold FROM range(0, 21) t(i)),
 grid AS (
-    SELECT s.model, s.predicted_week, t.threshold,
-        CAST(count_if(s.predicted_value < t.threshold AND s.true_value = 0) AS BIGINT) AS tn,
-        CAST(count_if(s.predicted_value >= t.threshold AND s.true_value = 0) AS BIGINT) AS fp,
-        CAST(count_if(s.predicted_value < t.threshold AND s.true_value = 1) AS BIGINT) AS fn,
-        CAST(count_if(s.predicted_value >= t.threshold AND s.true_value = 1) AS BIGINT) AS tp
-    FROM scored s, thresholds t GROUP BY ALL
+    SELECT model, predicted_week, threshold,
+        CAST(count_if(predicted_value < threshold AND true_value = 0) AS BIGINT) AS tn,
+        CAST(count_if(predicted_value >= threshold AND true_value = 0) AS BIGINT) AS fp,
+        CAST(count_if(predicted_value < threshold AND true_value = 1) AS BIGINT) AS fn,
+        CAST(count_if(predicted_value >= threshold AND true_value = 1) AS BIGINT) AS tp
+    FROM (
+        SELECT *, unnest([0.00, 0.05, 0.10, 0.15, 0.20, 0.25, 0.30, 0.35, 0.40, 0.45, 0.50,
+                          0.55, 0.60, 0.65, 0.70, 0.75, 0.80, 0.85, 0.90, 0.95, 1.00]::DOUBLE[]) AS threshold
+        FROM scored
+    )
+    GROUP BY ALL
 )
 SELECT model, predicted_week, threshold, tn, fp, fn, tp,
     CASE WHEN tp + fp = 0 THEN 0.0 ELSE 1.0 * tp / (tp + fp) END AS precision,
@@ -343,10 +351,11 @@ per_score AS (
     FROM scored GROUP BY ALL
 )
 SELECT p.model, p.predicted_week, p.score, p.positives_at, p.negatives_at,
-    (SELECT count_if(s.true_value = 1) FROM scored s WHERE s.model = p.model AND s.predicted_week = p.predicted_week AND s.predicted_value >= p.score) / c.positives AS tpr,
-    (SELECT count_if(s.true_value = 0) FROM scored s WHERE s.model = p.model AND s.predicted_week = p.predicted_week AND s.predicted_value >= p.score) / c.negatives AS fpr
+    sum(p.positives_at) OVER w / c.positives AS tpr,
+    sum(p.negatives_at) OVER w / c.negatives AS fpr
 FROM per_score p JOIN class_counts c USING (model, predicted_week)
-WHERE c.positives > 0 AND c.negatives > 0"""
+WHERE c.positives > 0 AND c.negatives > 0
+WINDOW w AS (PARTITION BY p.model, p.predicted_week ORDER BY p.score DESC ROWS UNBOUNDED PRECEDING)"""
 )
 
 

@@ -324,20 +324,23 @@ def event_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 EVENT_FUNNEL_SQL = (
     "WITH " + CLEAN_SESSIONS_SQL + """,
-tracked AS (
-    SELECT 'transfer' AS event, 'OP :: Transferencias a terceros' AS category
-    UNION ALL SELECT 'deposit', 'OP :: Constituir plazo fijo'
+per_hit AS (
+    SELECT f.session_id, CAST(f.day + INTERVAL 1 DAY * (7 - dayofweek(f.day)) AS DATE) AS week, f.user_id,
+        h.category, h.action,
+        unnest([{'event': 'transfer', 'category': 'OP :: Transferencias a terceros'},
+                {'event': 'deposit', 'category': 'OP :: Constituir plazo fijo'}]) AS t
+    FROM session_facts f LEFT JOIN hit_rows h ON h.session_id = f.session_id
 ),
 per_session AS (
-    SELECT CAST(f.day + INTERVAL 1 DAY * (7 - dayofweek(f.day)) AS DATE) AS week, f.user_id, t.event,
-        count_if(lower(trim(h.category)) = lower(t.category) AND lower(trim(h.action)) = 'start') AS started,
-        count_if(h.category = t.category AND h.action = 'Success') AS succeeded,
-        count_if(lower(trim(h.category)) = lower(t.category) AND lower(trim(h.action)) = 'success'
-                 AND NOT (h.category = t.category AND h.action = 'Success')) AS succeeded_variant_spelling,
-        count_if(lower(trim(h.category)) = lower(t.category) AND lower(trim(h.action)) = 'error') AS errors,
-        count_if(lower(trim(h.category)) = lower(t.category) AND lower(trim(h.action)) = 'cancel') AS cancels
-    FROM session_facts f CROSS JOIN tracked t LEFT JOIN hit_rows h ON h.session_id = f.session_id
-    GROUP BY ALL
+    SELECT week, user_id, t.event AS event,
+        count_if(lower(trim(category)) = lower(t.category) AND lower(trim(action)) = 'start') AS started,
+        count_if(category = t.category AND action = 'Success') AS succeeded,
+        count_if(lower(trim(category)) = lower(t.category) AND lower(trim(action)) = 'success'
+                 AND NOT (category = t.category AND action = 'Success')) AS succeeded_variant_spelling,
+        count_if(lower(trim(category)) = lower(t.category) AND lower(trim(action)) = 'error') AS errors,
+        count_if(lower(trim(category)) = lower(t.category) AND lower(trim(action)) = 'cancel') AS cancels
+    FROM per_hit
+    GROUP BY session_id, week, user_id, t.event
 )
 SELECT week, event, CAST(sum(started) AS BIGINT) AS started, CAST(sum(succeeded) AS BIGINT) AS succeeded,
     CAST(sum(succeeded_variant_spelling) AS BIGINT) AS succeeded_variant_spelling,

@@ -111,9 +111,9 @@ FROM model_registry"""
 
 MODEL_AS_OF_SQL = """
 WITH days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-01-01', DATE '2024-07-01', INTERVAL 1 DAY) t(d)),
-ranked AS (
-    SELECT day, file_name_in_bucket AS model, CAST(training_date AS DATE) AS training_date,
-        row_number() OVER (PARTITION BY day ORDER BY training_date DESC, file_name_in_bucket) AS rn
-    FROM days JOIN model_registry ON training_date < strftime(day, '%Y-%m-%d')
+runs AS (
+    SELECT CAST(training_date AS DATE) AS training_date, min(file_name_in_bucket) AS model
+    FROM model_registry GROUP BY training_date
 )
-SELECT d.day, r.model, r.training_date FROM days d LEFT JOIN ranked r ON d.day = r.day AND r.rn = 1"""
+SELECT d.day, r.model, r.training_date
+FROM days d ASOF LEFT JOIN runs r ON d.day > r.training_date"""
