@@ -119,24 +119,41 @@ def hit_records() -> Column:
     )
 
 
+def _repeats_section(hit: Column) -> Column:
+    return dims.count(hit["customDimensions"], config.HIT_DIM_SECTION) >= 2
+
+
 def problems() -> Column:
-    """Validation failures of one delivered row: ``array<struct<reason, n>>``."""
+    """Validation failures of one delivered row: ``array<struct<reason, n>>``.
+
+    The counts are only computed for the (rare) rows that fail a check.
+    """
     checks = [
-        F.when(dims.count(_dims(), i) >= 2, F.struct(F.lit(f"duplicate_dimension_{i}").alias("reason"), dims.count(_dims(), i).cast("bigint").alias("n")))
+        F.when(
+            dims.count(_dims(), i) >= 2,
+            F.struct(F.lit(f"duplicate_dimension_{i}").alias("reason"), dims.count(_dims(), i).cast("bigint").alias("n")),
+        )
         for i in config.VALIDATED_DIMENSIONS
     ]
-    worst_hit = F.coalesce(
-        F.array_max(F.transform(_hits(), lambda h: dims.count(h["customDimensions"], config.HIT_DIM_SECTION))),
-        F.lit(0),
+    worst_hit = F.array_max(
+        F.transform(_hits(), lambda h: dims.count(h["customDimensions"], config.HIT_DIM_SECTION))
     )
     checks.append(
-        F.when(worst_hit >= 2, F.struct(F.lit("duplicate_hit_section").alias("reason"), worst_hit.cast("bigint").alias("n")))
+        F.when(
+            F.exists(_hits(), _repeats_section),
+            F.struct(F.lit("duplicate_hit_section").alias("reason"), worst_hit.cast("bigint").alias("n")),
+        )
     )
     return F.filter(F.array(*checks), lambda p: p.isNotNull())
 
 
 def rejected() -> Column:
-    return F.size(problems()) > 0
+    """True when the row fails validation; short-circuits on the first
+    failed check and builds no reason records."""
+    failed = F.coalesce(F.exists(_hits(), _repeats_section), F.lit(False))
+    for i in config.VALIDATED_DIMENSIONS:
+        failed = (dims.count(_dims(), i) >= 2) | failed
+    return failed
 
 
 # ---------------------------------------------------------------- dedupe
