@@ -104,3 +104,24 @@ def test_backfill_equals_single_anchor_runs(spark, sf001):
     together = sorted(features.training_sets(spark, sf001, anchors).collect())
     apart = sorted(r for a in anchors for r in features.training_set(spark, sf001, a).collect())
     assert together == apart
+
+
+def test_event_funnel_counts_spelling_variants_apart(spark, tmp_path):
+    # Made-up hits: exact, case-variant and failed transfer events.
+    rows = [
+        (1, "20240311", [(19, "u1")], [
+            (1, {"eventCategory": "OP :: Transferencias a terceros", "eventAction": "Start"}, []),
+            (2, {"eventCategory": "OP :: Transferencias a terceros", "eventAction": "Success"}, []),
+            (3, {"eventCategory": "op :: transferencias a terceros", "eventAction": "success"}, []),
+            (4, {"eventCategory": "OP :: Transferencias a terceros", "eventAction": "Error"}, []),
+            (5, {"eventCategory": "OP :: Constituir plazo fijo", "eventAction": "Cancel"}, []),
+        ], dt.datetime(2024, 3, 12, 5)),
+    ]
+    from propensa.sources import tables
+
+    builders.write_table(spark, str(tmp_path), "ga_sessions", rows, tables.SESSIONS)
+    got = {r["event"]: r for r in ingest.event_funnel(spark, str(tmp_path)).collect()}
+    t, d = got["transfer"], got["deposit"]
+    assert t["week"] == dt.date(2024, 3, 17)
+    assert (t["started"], t["succeeded"], t["succeeded_variant_spelling"], t["errors"], t["cancels"], t["converters"]) == (1, 1, 1, 1, 0, 1)
+    assert (d["succeeded"], d["cancels"], d["converters"]) == (0, 1, 0)
