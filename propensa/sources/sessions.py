@@ -165,8 +165,9 @@ def latest_copies(df: DataFrame, key: str = "session_id", order: str = "exported
     A ``max`` over a struct led by ``order`` picks that row; rows tied on
     ``order`` are copies of one delivery, so the rest of the struct only
     makes the choice deterministic.  The aggregation runs partially before
-    the shuffle, which collapses most repeats map-side (measured about twice
-    as fast as ``max_by`` or a ``row_number`` window here).
+    the shuffle, which collapses most repeats map-side; it measured about
+    twice as fast as ``max_by`` and slightly ahead of a ``row_number``
+    window, which cannot drop repeats before its shuffle.
     """
     others = [c for c in df.columns if c not in (key, order)]
     return (
