@@ -89,3 +89,13 @@ def test_sink_deltas_and_compaction(spark, scratch):
     assert {r["k"]: r["v"] for r in sink.read(spark, "k string, v bigint").collect()} == expected
     names = sorted(os.listdir(os.path.join(scratch, "sink")))
     assert names[0].startswith("delta=") and any(n.startswith("full=") for n in names)
+
+
+def test_lookup_stream_with_bounded_dedupe(spark, scratch):
+    source = os.path.join(scratch, "requests")
+    current = spark.createDataFrame([("a", 0.7, "m2", "2024-03-18")], "user_id string, proba double, model string, predicted_week string")
+    ts = dt.datetime(2024, 3, 18, 10)
+    rows = [(1, ts, "a", "crm"), (1, ts, "a", "crm"), (2, ts, "b", "crm")]
+    spark.createDataFrame(rows, tables.LOOKUP_REQUESTS).write.parquet(f"{source}/p1")
+    got = lookups.lookup_stream(spark, f"{source}/*", current, os.path.join(scratch, "out"), dedupe_horizon="2 days")
+    assert sorted((r["request_id"], r["found"]) for r in got.collect()) == [(1, True), (2, False)]
