@@ -117,3 +117,34 @@ runs AS (
 )
 SELECT d.day, r.model, r.training_date
 FROM days d ASOF LEFT JOIN runs r ON d.day > r.training_date"""
+
+RESOLVE_RUN_DATES_SQL = """
+WITH calls AS (
+    SELECT *, CASE function WHEN 'modelTraining' THEN 'trigger_date'
+                            WHEN 'predictions' THEN 'week' WHEN 'modelEvaluation' THEN 'week' END AS arg
+    FROM function_calls
+),
+valued AS (
+    SELECT *, list_filter(string_split(coalesce(args, ''), '&'), lambda p: split_part(p, '=', 1) = arg) AS pairs
+    FROM calls
+),
+parsed AS (
+    SELECT *, CASE WHEN len(pairs) > 0 THEN substr(pairs[1], length(arg) + 2) END AS value
+    FROM valued
+),
+anchored AS (
+    SELECT call_id, function,
+        value IS NULL OR (regexp_full_match(value, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                          AND try_strptime(value, '%Y-%m-%d') IS NOT NULL) AS valid,
+        CASE WHEN value IS NULL
+             THEN CAST(called_at AS DATE) - CASE WHEN function = 'modelTraining' THEN 0 ELSE 1 END
+             WHEN regexp_full_match(value, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             THEN CAST(try_strptime(value, '%Y-%m-%d') AS DATE) END AS anchor
+    FROM parsed
+)
+SELECT call_id, function, valid, anchor,
+    CASE function WHEN 'modelTraining' THEN anchor - 68 WHEN 'predictions' THEN anchor - 60 END AS feature_start,
+    CASE function WHEN 'modelTraining' THEN anchor - 8 WHEN 'predictions' THEN anchor - 1 END AS feature_end,
+    CASE function WHEN 'modelTraining' THEN anchor - 7 WHEN 'modelEvaluation' THEN anchor - 7 END AS target_start,
+    CASE function WHEN 'modelTraining' THEN anchor - 1 WHEN 'modelEvaluation' THEN anchor - 1 END AS target_end
+FROM anchored"""

@@ -42,6 +42,7 @@ CASES = [
     (predictions, "model_usage"),
     (registry, "model_as_of"),
     (registry, "training_report"),
+    (registry, "resolve_run_dates"),
     (activity, "stream_daily_activity"),
     (activity, "stream_user_activity"),
     (activity, "stream_weekly_outcomes"),
