@@ -1,7 +1,8 @@
 """Monthly training and weekly scoring with the stored models.
 
 Training: training set for D -> seeded stratified 80/20 split -> preparation
-fitted on the training rows -> undersampling to 0.4 -> SMOTE -> forest ->
+fitted on the training rows (user-type categories from the whole training
+set) -> undersampling to 0.4 -> SMOTE -> forest ->
 model saved under its name -> holdout metrics -> registry row appended (only
 after the model is saved, so a registry row always points to a complete
 model).  Intermediate tables are checkpointed to the shared checkpoint
