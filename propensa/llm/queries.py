@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.llm import decontamination, line_quality, near_duplicates, repeated_passages, source_mix
+from propensa.llm import (
+    chat_views,
+    decontamination,
+    importance,
+    line_quality,
+    near_duplicates,
+    ngram_filter,
+    page_text,
+    repeated_passages,
+    source_mix,
+    url_filter,
+)
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +69,39 @@ def source_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_mix.calibrated(table(spark, tables_dir, "documents")).select(
         "doc_id", "source", "lang", "topic", "n_tokens", "probability", "drawn"
     )
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and verdict for every document; texts labelled good and not
+    toxic are the trusted ones."""
+    labels = table(spark, tables_dir, "labels")
+    return importance.judged(table(spark, tables_dir, "documents"), labels.where("quality = 1 and toxic = 0"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log-probability of every document by a model that a seventh of the
+    documents is kept out of."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
+    scored = ngram_filter.scores(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block for every page's URL; the trees learn from URLs that the
+    terms in their host name label."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url")
+    hosts = url_filter.with_parts(pages.select("url").where("url is not null"), "url")
+    labelled = hosts.select("url", url_filter.by_host_terms(F.col("host")).alias("bad"))
+    return url_filter.judged(pages, labelled, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "p_bad")
+
+
+def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dialogue from the view of each of its participants."""
+    return chat_views.views(table(spark, tables_dir, "conversations"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = page_text.main_text(table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

@@ -154,7 +154,8 @@ def _later_copies(docs: DataFrame, id_col: str, text_col: str, config: Passages)
     id_type = source.schema["id"].dataType.simpleString()
     suffixes = saved(source.mapInArrow(_suffixes(config), f"id {id_type}, row bigint, head bigint, place int"))
     # Sorted by head, a suffix has an equal neighbour when its head occurs twice.
-    shared = suffixes.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head")
+    # Written out, so that a head in very many texts can be split in the join.
+    shared = saved(suffixes.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head"))
     places = suffixes.join(shared, "head").groupBy("row").agg(F.collect_set("place").alias("places"))
     stretches = saved(
         source.join(places, "row")
@@ -162,7 +163,7 @@ def _later_copies(docs: DataFrame, id_col: str, text_col: str, config: Passages)
         .mapInArrow(_stretches(config), "row bigint, stretch bigint, place int, again boolean")
     )
     first = stretches.groupBy("stretch").agg(F.min("row").alias("first"), F.max("row").alias("last"))
-    across = first.where("first < last").select("stretch", "first")
+    across = saved(first.where("first < last").select("stretch", "first"))
     later = (
         stretches.where("not again").join(across, "stretch").where("row != first").select("row", "place", "first")
     ).union(stretches.where("again").select("row", "place", F.col("row").alias("first")))
