@@ -11,7 +11,6 @@ import datetime as dt
 from dataclasses import dataclass
 
 # Session-level custom dimension indexes.
-DIM_CHANNEL = 1
 DIM_USER_TYPE = 2
 DIM_USER_ID = 19
 DIM_INVESTOR = 35
@@ -117,6 +116,8 @@ TEST_FRACTION = 0.2
 SPLIT_SEED = 42
 UNDERSAMPLE_RATIO = 0.4
 SMOTE_NEIGHBORS = 5
+# Labelled rows that a forest is fitted on at most; trees grow with them.
+FOREST_ROWS = 500_000
 FOREST_TREES = 100
 FOREST_MAX_DEPTH = 30  # the deepest tree MLlib builds
 FOREST_SEED = 42

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-SHARD_DATE_PATTERN = r"^[0-9]{8}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+SHARD_DATE_PATTERN = r"^[0-9]{8}\z"
 
 
 def strict_iso_date(text: Column) -> Column:
@@ -24,7 +24,7 @@ def loose_iso_date(text: Column) -> Column:
         F.lpad(parts.getItem(1), 2, "0"),
         F.lpad(parts.getItem(2), 2, "0"),
     )
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), strict_iso_date(padded))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), strict_iso_date(padded))
 
 
 def shard_date(text: Column) -> Column:

@@ -23,4 +23,4 @@ def value(dims: Column, index: int) -> Column:
 
 def count(dims: Column, index: int) -> Column:
     """Number of entries with the given index; 0 for a NULL array."""
-    return F.coalesce(F.size(entries(dims, index)), F.lit(0))
+    return F.coalesce(F.array_size(entries(dims, index)), F.lit(0))

@@ -19,7 +19,7 @@ def normalize(raw: Column) -> Column:
 def holding_count(portfolio: Column) -> Column:
     """0 for NULL or exactly "sin_tenencia"; otherwise the number of pieces when
     split on single spaces, empty pieces included ('' counts 1)."""
-    pieces = F.size(F.split(portfolio, " ", -1))
+    pieces = F.array_size(F.split(portfolio, " ", -1))
     return (
         F.when(portfolio.isNull() | (portfolio == F.lit(config.NO_HOLDINGS)), F.lit(0))
         .otherwise(pieces)

@@ -162,3 +162,9 @@ def outcomes(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return identified(facts).groupBy(*keys, "user_id").agg(
         F.max((F.col("conversions") > 0).cast("bigint")).alias("label")
     )
+
+
+def drop_incomplete(rows: DataFrame) -> DataFrame:
+    """Rows of a feature table from outside that have no missing value in any
+    column, with the label read as a whole number.  Empty text is a value."""
+    return rows.na.drop(how="any").withColumn("label", F.col("label").cast("bigint"))

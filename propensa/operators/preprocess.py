@@ -146,6 +146,17 @@ def fit(rows: DataFrame, category_rows: DataFrame | None = None) -> Preparation:
     return Preparation(means, sds, tuple(int(c) for c in (found or [])))
 
 
+def from_frame(slots: DataFrame) -> Preparation:
+    """The preparation whose slot table (see ``Preparation.to_frame``) is given."""
+    rows = slots.orderBy("slot").collect()
+    scaled = {r["feature"]: r for r in rows if r["kind"] == "scaled"}
+    return Preparation(
+        tuple(scaled[f]["mean"] for f in config.SCALED_FEATURES),
+        tuple(scaled[f]["sd"] for f in config.SCALED_FEATURES),
+        tuple(r["category"] for r in rows if r["kind"] == "one_hot"),
+    )
+
+
 class Preparer(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """The unfitted preparation as an MLlib stage.
 

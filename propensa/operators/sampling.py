@@ -70,3 +70,13 @@ def undersample(df: DataFrame, label: str, key: str, ratio: float, seed: int) ->
         return df
     r = ranked(df, label, key, seed, "undersample")
     return r.where((F.col(label) != 0) | (F.col("_rank") <= keep0)).drop("_draw", "_rank")
+
+
+def bounded(df: DataFrame, label: str, key: str, most: int, seed: int) -> DataFrame:
+    """At most ``most`` rows by seeded draw, classes keeping their shares; all
+    rows if there are not more."""
+    counts = class_counts(df, label)
+    if sum(counts.values()) <= most:
+        return df
+    quota = stratified_quota(counts, most / sum(counts.values()))
+    return ranked(df, label, key, seed, "bound").where(F.col("_rank") <= _quota_of(F.col(label), quota)).drop("_draw", "_rank")

@@ -56,12 +56,12 @@ def replay_weekly_cycles(
     Each cycle evaluates the current table for its week, writes that
     evaluation, then writes the table merged with the week's stand-in scores;
     both go to a new attempt folder of the week, and the cycle counts as done
-    once its table is complete.  The store is keyed by the input tables and
-    weeks, so a rerun skips finished cycles and resumes at the first
+    once its table is complete.  The store is keyed by the weeks and the input
+    tables' files, so a rerun over the same files skips finished cycles and resumes at the first
     unfinished one.  Folders are never replaced.
     """
     weeks = [as_date(w) for w in weeks]
-    key = store.sessions_dir_key(tables_dir, *[w.isoformat() for w in weeks])
+    key = store.version_key(spark, tables_dir, *[w.isoformat() for w in weeks])
     target = target or store.Store(root=store.workspace(spark, "replays", key), seed_dir=tables_dir)
     base = _replay_folder(target)
     registry = target.registry(spark)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propensa import config
@@ -175,13 +175,56 @@ def evaluate_week(
     target = target or store.run_store(spark, tables_dir, "evaluate_week")
     run_id = uuid.uuid4().hex
     rows = evaluate(spark, tables_dir, target.predictions(spark), week).withColumns(
-        {"evaluated_week": F.lit(week), "run_id": F.lit(run_id)}
+        {"evaluated_week": F.lit(week), "run_id": F.lit(run_id), "logged_at": F.current_timestamp()}
     )
     target.append_evaluations(rows)
     logged = spark.read.parquet(target.evaluations_path)
     return logged.where(F.col("run_id") == F.lit(run_id)).select(*EVALUATION_COLUMNS)
 
 
+def score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and scored week but the first: how much the probability changed
+    since the user's scored week before.  The latest run of a week counts."""
+    latest = (
+        spark.read.parquet(tables.table_path(tables_dir, "score_history"))
+        .groupBy("user_id", "predicted_week")
+        .agg(F.max(F.struct("scored_at", "proba", "model")).alias("run"))
+        .select("user_id", "predicted_week", "run.proba", "run.model")
+    )
+    # A user has one row for each weekly run, so these windows stay small.
+    weeks = Window.partitionBy("user_id").orderBy("predicted_week")
+    before = {f"previous_{name}": F.lag(column).over(weeks) for name, column in (("week", "predicted_week"), ("proba", "proba"), ("model", "model"))}
+    return latest.withColumns(before).where("previous_week is not null").select(
+        "user_id", "predicted_week", "previous_week", "proba", "previous_proba",
+        (F.col("proba") - F.col("previous_proba")).alias("change"), "model", "previous_model",
+    )
+
+
+def evaluation_log(spark: SparkSession, tables_dir: str, week: dt.date | str = SAMPLE.week, target: store.Store | None = None) -> DataFrame:
+    """Evaluate ``week`` and return the whole evaluation log, one row per model
+    and predicted week.
+
+    Rows that this library logged win over those of the ``model_evaluation``
+    table; among each, the latest counts.  Logged values are never worked out
+    again, as the scores behind them have been replaced."""
+    target = target or store.run_store(spark, tables_dir, "evaluation_log")
+    evaluate_week(spark, tables_dir, week, target).count()
+    metrics = ["f1_score", "precision", "recall", "roc_auc", "tn", "fp", "fn", "tp"]
+    earlier = spark.read.parquet(tables.table_path(tables_dir, "model_evaluation")).select(
+        F.lit(0).alias("own"), F.col("logged_at").cast("timestamp").alias("logged_at"), F.col("file_name_in_bucket").alias("model"),
+        "predicted_week", *(F.col("roc_acu").alias(m) if m == "roc_auc" else F.col(m) for m in metrics),
+    )
+    own = spark.read.option("mergeSchema", True).parquet(target.evaluations_path)
+    logged = earlier.unionByName(
+        own.select(F.lit(1).alias("own"), "logged_at", "model", F.col("predicted_week").cast("date").alias("predicted_week"), *metrics)
+    )
+    return (
+        logged.groupBy("model", "predicted_week")
+        .agg(F.max(F.struct("own", "logged_at", *metrics)).alias("row"))
+        .select(F.date_add("predicted_week", 7).alias("week"), "model", "predicted_week", *(F.col(f"row.{m}").alias(m) for m in metrics))
+    )
+
+
 def evaluate_all_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluate every ISO predicted_week still stored against its following
     week, in one pass over the sessions.

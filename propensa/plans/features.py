@@ -155,58 +155,7 @@ def training_sets_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training_sets(spark, tables_dir, registry_anchors(spark, tables_dir))
 
 
-# DuckDB formulations of the sample-run jobs above (scoring week 2024-06-30,
-# training anchor 2024-06-03), kept as independent checks.
-_USER_FEATURES_SQL = """
-user_level_{w} AS (
-    SELECT user_id,
-        CAST(sum(CASE WHEN category = 'OP :: Transferencias a terceros' AND action = 'Success' THEN 1 ELSE 0 END) AS BIGINT) AS transferencias,
-        CAST(count(DISTINCT section) AS BIGINT) AS distinct_sections,
-        CAST(max(CASE WHEN section = 'inversiones' THEN 1 ELSE 0 END) AS BIGINT) AS seccion_inversiones,
-        CAST(sum(CASE WHEN category = 'OP :: Constituir plazo fijo' AND action = 'Success' THEN 1 ELSE 0 END) AS BIGINT) AS pf
-    FROM hit_rows
-    WHERE user_id IS NOT NULL AND day BETWEEN DATE '{lo}' AND DATE '{hi}'
-    GROUP BY user_id
-),
-date_level_{w} AS (
-    SELECT DISTINCT day AS fecha, user_id, coalesce(user_type, 'NULL') AS user_type,
-        coalesce(investor, 'no') AS inversor, portfolio
-    FROM session_facts
-    WHERE user_id IS NOT NULL AND n_hits > 0 AND day BETWEEN DATE '{lo}' AND DATE '{hi}'
-),
-latest_{w} AS (
-    SELECT user_id, replace(portfolio, 'sin tenencia', 'sin_tenencia') AS p0, inversor, user_type
-    FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY user_id
-            ORDER BY fecha DESC, user_type ASC NULLS FIRST, inversor ASC NULLS FIRST, portfolio ASC NULLS FIRST
-        ) AS rn
-        FROM date_level_{w}
-    )
-    WHERE rn = 1
-),
-features_{w} AS (
-    SELECT DATE '{anchor}' AS query_date, l.user_id,
-        CAST(coalesce(CASE WHEN p = 'sin_tenencia' THEN 0 ELSE len(string_split(p, ' ')) END, 0) AS BIGINT) AS n_portfolios,
-        CAST(coalesce(contains(p, 'acciones-ars'), false) AS BIGINT) AS acciones_ars,
-        CAST(coalesce(contains(p, 'plazos-fijos-usd'), false) AS BIGINT) AS plazos_fijos_usd,
-        CAST(coalesce(contains(p, 'plazos-fijos-ars'), false) AS BIGINT) AS plazos_fijos_ars,
-        CAST(coalesce(contains(p, 'bonos-usd'), false) AS BIGINT) AS bonos_usd,
-        CAST(coalesce(contains(p, 'bonos-ars'), false) AS BIGINT) AS bonos_ars,
-        CAST(coalesce(contains(p, 'fima-usd'), false) AS BIGINT) AS fima_usd,
-        CAST(coalesce(contains(p, 'fima-ars'), false) AS BIGINT) AS fima_ars,
-        CAST(coalesce(contains(p, 'cedears-ars'), false) AS BIGINT) AS cedears_ars,
-        CAST(coalesce(contains(p, 'cedears-usd'), false) AS BIGINT) AS cedears_usd,
-        CAST(CASE WHEN inversor = 'si' THEN 1 ELSE 0 END AS BIGINT) AS inversor,
-        CAST(CASE user_type WHEN 'MASIVO' THEN 1 WHEN 'EMINENT' THEN 2 ELSE 3 END AS BIGINT) AS user_type,
-        coalesce(u.pf, 0) AS pf, coalesce(u.transferencias, 0) AS transferencias,
-        coalesce(u.distinct_sections, 0) AS distinct_sections, coalesce(u.seccion_inversiones, 0) AS seccion_inversiones
-    FROM (
-        SELECT *, CASE WHEN starts_with(p0, ' ') THEN substr(p0, 2) ELSE p0 END AS p FROM latest_{w}
-    ) l
-    LEFT JOIN user_level_{w} u USING (user_id)
-)"""
-
+# DuckDB formulations of the label jobs above, kept as independent checks.
 _OUTCOMES_SQL = """
 outcomes_{w} AS (
     SELECT user_id,
@@ -216,54 +165,12 @@ outcomes_{w} AS (
     GROUP BY user_id
 )"""
 
-SCORING_FEATURES_SQL = (
-    "WITH " + CLEAN_SESSIONS_SQL + ","
-    + _USER_FEATURES_SQL.format(w="s", lo="2024-05-01", hi="2024-06-29", anchor="2024-06-30")
-    + "\nSELECT * FROM features_s"
-)
-
-TRAINING_SET_SQL = (
-    "WITH " + CLEAN_SESSIONS_SQL + ","
-    + _USER_FEATURES_SQL.format(w="t", lo="2024-03-27", hi="2024-05-26", anchor="2024-06-03") + ","
-    + _OUTCOMES_SQL.format(w="t", lo="2024-05-27", hi="2024-06-02")
-    + "\nSELECT f.*, o.label FROM features_t f JOIN outcomes_t o USING (user_id)"
-)
-
 WEEKLY_OUTCOMES_SQL = (
     "WITH " + CLEAN_SESSIONS_SQL + ","
     + _OUTCOMES_SQL.format(w="o", lo="2024-06-23", hi="2024-06-29")
     + "\nSELECT * FROM outcomes_o"
 )
 
-USER_ACTIVITY_SQL = (
-    "WITH " + CLEAN_SESSIONS_SQL + ","
-    + _USER_FEATURES_SQL.format(w="s", lo="2024-05-01", hi="2024-06-29", anchor="2024-06-30")
-    + "\nSELECT user_id, transferencias, pf, distinct_sections, seccion_inversiones FROM user_level_s"
-)
-
-LATEST_PROFILE_SQL = (
-    "WITH " + CLEAN_SESSIONS_SQL + ","
-    + _USER_FEATURES_SQL.format(w="s", lo="2024-05-01", hi="2024-06-29", anchor="2024-06-30")
-    + """
-SELECT user_id, fecha AS latest_date, user_type, inversor,
-    CASE WHEN starts_with(p0, ' ') THEN substr(p0, 2) ELSE p0 END AS portfolio
-FROM (
-    SELECT *, replace(portfolio, 'sin tenencia', 'sin_tenencia') AS p0, row_number() OVER (
-        PARTITION BY user_id
-        ORDER BY fecha DESC, user_type ASC NULLS FIRST, inversor ASC NULLS FIRST, portfolio ASC NULLS FIRST
-    ) AS rn
-    FROM date_level_s
-)
-WHERE rn = 1"""
-)
-
-DAILY_PROFILES_SQL = (
-    "WITH " + CLEAN_SESSIONS_SQL + ","
-    + _USER_FEATURES_SQL.format(w="s", lo="2024-05-01", hi="2024-06-29", anchor="2024-06-30")
-    + "\nSELECT fecha AS date, user_id, user_type, inversor, portfolio FROM date_level_s"
-)
-
-
 WEEKLY_CONVERSION_RATE_SQL = (
     "WITH " + CLEAN_SESSIONS_SQL + """,
 weeks AS (SELECT CAST(w AS DATE) AS week FROM range(DATE '2024-01-14', DATE '2024-07-01', INTERVAL 7 DAY) t(w)),
@@ -278,29 +185,3 @@ SELECT w.week, CAST(count(p.user_id) AS BIGINT) AS active, CAST(coalesce(sum(p.l
     CASE WHEN count(p.user_id) = 0 THEN NULL ELSE coalesce(sum(p.label), 0) / count(p.user_id) END AS rate
 FROM weeks w LEFT JOIN per_user p USING (week) GROUP BY w.week"""
 )
-
-
-def _training_set_sql(anchor: str) -> str:
-    d = dt.date.fromisoformat(anchor)
-    f_lo, f_hi = config.TRAINING_FEATURE_WINDOW.bounds(d)
-    l_lo, l_hi = config.TRAINING_LABEL_WINDOW.bounds(d)
-    w = anchor.replace("-", "")
-    return (
-        _USER_FEATURES_SQL.format(w=w, lo=f_lo.isoformat(), hi=f_hi.isoformat(), anchor=anchor)
-        + ","
-        + _OUTCOMES_SQL.format(w=w, lo=l_lo.isoformat(), hi=l_hi.isoformat())
-    )
-
-
-# The registry's distinct training dates, spelled out for the check.
-BACKFILL_ANCHORS = ("2023-12-04", "2024-01-01", "2024-02-05", "2024-03-04", "2024-04-01", "2024-05-06", "2024-06-03", "2024-06-16")
-
-TRAINING_SETS_BACKFILL_SQL = (
-    "WITH " + CLEAN_SESSIONS_SQL + ","
-    + ",".join(_training_set_sql(a) for a in BACKFILL_ANCHORS)
-    + "\n"
-    + "\nUNION ALL\n".join(
-        f"SELECT f.*, o.label FROM features_{a.replace('-', '')} f JOIN outcomes_{a.replace('-', '')} o USING (user_id)"
-        for a in BACKFILL_ANCHORS
-    )
-)

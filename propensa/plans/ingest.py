@@ -285,7 +285,7 @@ def event_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
             return _folded(h["action"])
 
         def n(pred):
-            return F.coalesce(F.size(F.filter(hits, pred)), F.lit(0)).cast("bigint")
+            return F.coalesce(F.array_size(F.filter(hits, pred)), F.lit(0)).cast("bigint")
 
         return (
             n(lambda h: folded_cat(h) & (action(h) == "start")),

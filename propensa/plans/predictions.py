@@ -51,7 +51,7 @@ def lookup_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("*").cast("bigint").alias("requests"),
         F.count_if("found").cast("bigint").alias("found"),
         F.count_if(missing).cast("bigint").alias("missing_id"),
-        F.count_if(~missing & ~uid.rlike("^[0-9]+$")).cast("bigint").alias("suspicious"),
+        F.count_if(~missing & ~uid.rlike(r"^[0-9]+\z")).cast("bigint").alias("suspicious"),
     )
 
 
@@ -84,7 +84,7 @@ def number_mod(text, modulus: int) -> F.Column:
     folded = F.aggregate(
         digits, F.lit(0).cast("bigint"), lambda acc, d: (acc * 10 + d.cast("bigint")) % modulus
     )
-    return F.when(trimmed.rlike("^[0-9]+$"), folded).otherwise(F.lit(0).cast("bigint"))
+    return F.when(trimmed.rlike(r"^[0-9]+\z"), folded).otherwise(F.lit(0).cast("bigint"))
 
 
 def stand_in_scores(spark: SparkSession, tables_dir: str, week: dt.date, model: str) -> DataFrame:

@@ -45,7 +45,10 @@ ANCHOR_ARGUMENT = (("modelTraining", "trigger_date"), ("predictions", "week"), (
 def _first_value(args, key: str):
     """First value of ``key`` in a URL query string, NULL when absent."""
     pairs = F.filter(
-        F.transform(F.split(F.coalesce(args, F.lit("")), "&", -1), lambda p: F.split(p, "=", 2)),
+        F.transform(
+            F.split(F.coalesce(args, F.lit("")), "&", -1),
+            lambda p: F.transform(F.split(p, "=", 2), lambda x: F.coalesce(F.try_url_decode(x), x)),
+        ),
         lambda kv: kv.getItem(0) == F.lit(key),
     )
     first = F.get(pairs, 0)

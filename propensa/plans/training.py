@@ -60,7 +60,9 @@ def prepare(spark: SparkSession, tables_dir: str, anchor: dt.date) -> Prepared:
 def prepare_rows(rows: DataFrame, anchor: dt.date) -> Prepared:
     """Split, fit the preparation on the training part and balance it."""
     split = split_rows(rows)
-    train_rows = split.where(F.col("split") == "train")
+    train_rows = sampling.bounded(
+        split.where(F.col("split") == "train"), "label", "user_id", config.FOREST_ROWS, config.SPLIT_SEED
+    )
     prep = preprocess.fit(train_rows, category_rows=split)
     assembled = prep.transform(train_rows, "user_id", "label")
     reduced = lineage.cut(
@@ -143,8 +145,11 @@ def train_rows(
 
 
 def ensure_model(spark: SparkSession, tables_dir: str, target: store.Store, name: str, trained: dt.date):
-    """Load a stored model by name, training it first if it is missing."""
+    """Load a stored model by name; a missing one is trained first only where
+    the store says so."""
     if target.model_path(spark, name) is None:
+        if not target.train_missing:
+            raise LookupError(f"{name} is registered, but no complete model of this name is stored in {target.models}")
         train(spark, tables_dir, trained, target, name=name, register=False)
     return forest.load(target.model_path(spark, name))
 
@@ -163,9 +168,15 @@ def _training_rows(spark: SparkSession, tables_dir: str, training_date) -> DataF
     return feature_jobs.training_set(spark, tables_dir, as_date(training_date))
 
 
-def fit_preprocessor(spark: SparkSession, tables_dir: str, training_date=SAMPLE.training_date) -> DataFrame:
-    """Slot table of the preparation fitted on every training row of D."""
-    return preprocess.fit(_training_rows(spark, tables_dir, training_date)).to_frame(spark)
+def fit_preprocessor(
+    spark: SparkSession, tables_dir: str, training_date=SAMPLE.training_date, target: store.Store | None = None
+) -> DataFrame:
+    """Slot table of the preparation fitted on every training row of D, stored
+    under the name of D's model."""
+    target = target or store.run_store(spark, tables_dir, "fit_preprocessor")
+    path = store.new_attempt(target.preparations(config.model_name(as_date(training_date))))
+    preprocess.fit(_training_rows(spark, tables_dir, training_date)).to_frame(spark).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def standard_scale(spark: SparkSession, tables_dir: str, training_date=SAMPLE.training_date) -> DataFrame:
@@ -187,11 +198,15 @@ def assemble_features(spark: SparkSession, tables_dir: str, training_date=SAMPLE
 
 
 def preprocess_scoring(
-    spark: SparkSession, tables_dir: str, week=SAMPLE.week, training_date=SAMPLE.training_date
+    spark: SparkSession, tables_dir: str, week=SAMPLE.week, training_date=SAMPLE.training_date, target: store.Store | None = None
 ) -> DataFrame:
-    """Scoring vectors prepared with the statistics of the training set."""
-    prep = preprocess.fit(_training_rows(spark, tables_dir, training_date))
-    return prep.transform(feature_jobs.scoring_features(spark, tables_dir, as_date(week)), "user_id")
+    """Scoring vectors prepared with the statistics stored at training time;
+    they are fitted first if none are stored yet."""
+    target = target or store.run_store(spark, tables_dir, "preprocess_scoring")
+    path = store.latest_attempt(spark, target.preparations(config.model_name(as_date(training_date))))
+    slots = spark.read.parquet(path) if path else fit_preprocessor(spark, tables_dir, training_date, target)
+    batch = feature_jobs.scoring_features(spark, tables_dir, as_date(week))
+    return preprocess.from_frame(slots).transform(batch, "user_id")
 
 
 def preprocess_scoring_refit(spark: SparkSession, tables_dir: str, week=SAMPLE.week) -> DataFrame:
@@ -310,31 +325,36 @@ def retrain_backfill(
 ) -> DataFrame:
     """Retrain and register a model for every monthly anchor of the span.
 
-    Anchors are independent, and one small fit leaves most executors idle,
-    so up to ``parallel`` fits run at once (Spark schedules jobs submitted
-    from several driver threads side by side).  Registry rows are appended
-    afterwards in anchor order, each after its model was saved.  Anchors
-    whose training set cannot be balanced are skipped.  Returns the rows
-    appended.
+    The training sets of all anchors come from one pass over the sessions.
+    One small fit leaves most executors idle, so up to ``parallel`` fits run at
+    once.  Registry rows are appended afterwards in anchor order, each after
+    its model was saved.  Returns a row for every anchor: its registry row and
+    ``status``, "trained" or "too few rows" where the training part has fewer
+    than two converters or nobody else.
     """
     target = target or store.run_store(spark, tables_dir, "retrain_backfill")
+    anchors = monthly_anchors(as_date(first), as_date(last))
+    sets = lineage.cut(feature_jobs.training_sets(spark, tables_dir, anchors))
 
     def fit_one(anchor: dt.date) -> DataFrame | None:
-        counts = sampling.class_counts(feature_jobs.training_set(spark, tables_dir, anchor), "label")
-        if counts.get(1, 0) < 2 or counts.get(0, 0) < 1:
+        rows = sets.where(F.col("query_date") == F.lit(anchor))
+        counts = sampling.class_counts(rows, "label")
+        test = sampling.stratified_quota(counts, config.TEST_FRACTION)
+        if counts.get(1, 0) - test.get(1, 0) < 2 or counts.get(0, 0) - test.get(0, 0) < 1:
             return None
-        return train(spark, tables_dir, anchor, target, register=False)
+        return train_rows(spark, rows, anchor, target, register=False)
 
-    anchors = monthly_anchors(as_date(first), as_date(last))
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(anchors)))) as pool:
-        fitted = [row for row in pool.map(fit_one, anchors) if row is not None]
-    for row in fitted:
-        target.append_registry(as_registry_row(row))
-    if not fitted:
-        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in REGISTRY_TYPES))
-    out = fitted[0]
-    for r in fitted[1:]:
-        out = out.unionByName(r)
+        fitted = list(pool.map(fit_one, anchors))
+    out = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in (*REGISTRY_TYPES, ("status", "string"))))
+    for anchor, row in zip(anchors, fitted, strict=True):
+        if row is None:
+            out = out.unionByName(
+                spark.createDataFrame([(anchor, "too few rows")], "training_date date, status string"), allowMissingColumns=True
+            )
+        else:
+            target.append_registry(as_registry_row(row))
+            out = out.unionByName(row.withColumn("status", F.lit("trained")))
     return out
 
 

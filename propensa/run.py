@@ -38,11 +38,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--date", type=dt.date.fromisoformat)
     parser.add_argument("--store")
     parser.add_argument("--out")
+    parser.add_argument(
+        "--train-missing", action="store_true", help="train registered models without files, as when a store starts from existing tables"
+    )
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"propensa-{args.job}").getOrCreate()
     root = args.store or store.workspace(spark, "deployments", store.digest(args.tables))
-    target = store.Store(root=root, seed_dir=args.tables)
+    target = store.Store(root=root, seed_dir=args.tables, train_missing=args.train_missing)
     anchor = args.date or default_anchor(args.job)
     if args.job == "train":
         training.train_model(spark, args.tables, anchor, target).show(truncate=False)

@@ -77,7 +77,7 @@ def portfolio() -> Column:
 
 
 def n_hits() -> Column:
-    return F.coalesce(F.size(_hits()), F.lit(0)).cast("bigint")
+    return F.coalesce(F.array_size(_hits()), F.lit(0)).cast("bigint")
 
 
 def _is_event(hit: Column, category: str) -> Column:
@@ -87,7 +87,7 @@ def _is_event(hit: Column, category: str) -> Column:
 
 def successes(category: str) -> Column:
     """Hits of the session with the given category and a ``Success`` action."""
-    return F.coalesce(F.size(F.filter(_hits(), lambda h: _is_event(h, category))), F.lit(0)).cast("bigint")
+    return F.coalesce(F.array_size(F.filter(_hits(), lambda h: _is_event(h, category))), F.lit(0)).cast("bigint")
 
 
 def _section(hit: Column) -> Column:

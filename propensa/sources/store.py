@@ -12,13 +12,11 @@ local disk, HDFS or an object store.
 from __future__ import annotations
 
 import hashlib
-import os
 import time
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from propensa.sources import tables
 
@@ -102,13 +100,17 @@ class Store:
 
     ``root`` is writable; ``seed_dir`` optionally holds the tables the store
     started from (``predictions``, ``model_registry``) and is only read.
-    ``models`` may point elsewhere so that several stores share trained
-    models.
+    ``models_root`` and ``evaluations_root`` may point elsewhere, so that
+    several stores share trained models or one evaluation log.  With
+    ``train_missing`` a registered model without files is trained when it is
+    needed; otherwise that is an error.
     """
 
     root: str
     seed_dir: str | None = None
     models_root: str | None = None
+    evaluations_root: str | None = None
+    train_missing: bool = False
 
     # ------------------------------------------------------------ paths
     @property
@@ -129,13 +131,17 @@ class Store:
     def preparation_path(model_path: str) -> str:
         return f"{model_path}/preparation"
 
+    def preparations(self, name: str) -> str:
+        """The folder of the preparations fitted for ``name`` apart from a model."""
+        return f"{self.models}/preparations/{name}"
+
     @property
     def registry_path(self) -> str:
         return f"{self.root}/registry"
 
     @property
     def evaluations_path(self) -> str:
-        return f"{self.root}/evaluations"
+        return self.evaluations_root or f"{self.root}/evaluations"
 
     @property
     def predictions_path(self) -> str:
@@ -201,20 +207,53 @@ class Store:
         return version
 
 
+def files(spark: SparkSession, pattern: str) -> set[str]:
+    """Every data file under the paths that ``pattern`` matches, each with its
+    size and time of change."""
+    fs, p = _fs(spark, pattern)
+    found = set()
+    for top in fs.globStatus(p) or []:
+        inside = fs.listFiles(top.getPath(), True)
+        while inside.hasNext():
+            f = inside.next()
+            if not f.getPath().getName().startswith(("_", ".")):
+                found.add(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return found
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    return str(fs.makeQualified(p))
+
+
+def version_key(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """A key of the tables' files as they are now: state kept under it is not
+    found again once a table was replaced."""
+    return digest("|".join([*sorted(files(spark, tables_dir)), *parts]))
+
+
+def stream_folder(spark: SparkSession, name: str, source: str) -> str:
+    """Where a stream over ``source`` keeps its progress and results.
+
+    A run carries on where the last one stopped if files were only added; if a
+    file that was read has been replaced or removed, it starts afresh."""
+    base = workspace(spark, f"streams/{name}", digest(full_uri(spark, source)))
+    now = files(spark, source)
+    folder = latest_attempt(spark, base, "files/_SUCCESS")
+    if folder is None or not {r.file for r in spark.read.parquet(f"{folder}/files").collect()} <= now:
+        folder = new_attempt(base)
+    spark.createDataFrame([(f,) for f in sorted(now)], "file string").coalesce(1).write.mode("append").parquet(f"{folder}/files")
+    return folder
+
+
 def run_store(spark: SparkSession, tables_dir: str, job: str) -> Store:
-    """A fresh store for one run over ``tables_dir``, seeded from its tables;
-    trained models are shared by all runs over the same tables."""
-    key = digest(os.path.abspath(tables_dir))
+    """A store for one run over ``tables_dir``, seeded from its tables.  Models
+    are shared by all runs over the same state of the tables, the evaluation
+    log by all runs over the same folder."""
     return Store(
         root=workspace(spark, f"runs/{job}"),
         seed_dir=tables_dir,
-        models_root=workspace(spark, "models", key),
+        models_root=workspace(spark, "models", version_key(spark, tables_dir)),
+        evaluations_root=workspace(spark, "evaluations", digest(full_uri(spark, tables_dir))),
+        train_missing=True,
     )
-
-
-def sessions_dir_key(tables_dir: str, *parts: str) -> str:
-    return digest("|".join([os.path.abspath(tables_dir), *parts]))
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

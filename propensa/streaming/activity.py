@@ -1,12 +1,12 @@
-"""Running session activity from a stream of delivered session rows.
-
-Each delivered row is reduced row-locally to the facts a job counts, and
-validation is applied as in batch ingest.  Counting "once" is done with
-marker rows: a session emits one marker keyed by its session_id, and one per
-(user, day), (user, section) or converter it evidences.  A single streaming
-``dropDuplicates`` over (kind, key) then drops repeats and re-deliveries, and
-one streaming aggregation counts the markers.  Re-delivered copies have the
-same content, so keeping the first copy equals keeping the latest.
+"""Session activity kept up to date from a stream of delivered session rows.
+
+The stream reduces every delivered row to the few facts that the jobs count
+and appends them to a table; the file sink's log makes this exactly-once
+across restarts.  The results are read from this table by the rule of the
+batch jobs: first the latest delivered copy of each session, then validation,
+then the counts.  A correction therefore replaces what an earlier copy
+counted, in whatever order the copies arrive, and no streaming state grows
+with the number of sessions.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from propensa import config
 from propensa.functions import dates
+from propensa.operators import features
 from propensa.sources import sessions, store, tables
 from propensa.sources.sessions import CLEAN_SESSIONS_SQL
-from propensa.streaming.sink import SnapshotSink
 
 FIRST_OUTCOME_WEEK = dt.date(2024, 1, 7)
 LAST_OUTCOME_WEEK = config.SAMPLE.week
@@ -31,14 +31,12 @@ def table_source(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def session_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    """Delivered session rows arriving under ``source``, reduced to facts."""
-    reader = spark.readStream.schema(tables.SESSIONS)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    raw = reader.parquet(source)
-    return raw.select(
+def session_facts(spark: SparkSession, name: str, source: str, out: str | None = None) -> DataFrame:
+    """Clean sessions among all rows delivered under ``source`` so far."""
+    base = out or store.stream_folder(spark, name, source)
+    delivered = spark.readStream.schema(tables.SESSIONS).parquet(source).select(
         "session_id",
+        "exportedAt",
         dates.shard_date(F.col("date")).alias("date"),
         sessions.user_id().alias("user_id"),
         sessions.n_hits().alias("n_hits"),
@@ -47,86 +45,49 @@ def session_stream(spark: SparkSession, source: str, max_files: int | None = Non
         sessions.sections().alias("sections"),
         sessions.visited(config.INVESTMENT_SECTION).cast("bigint").alias("investment"),
         sessions.rejected().alias("rejected"),
-    ).where(~F.col("rejected") & F.col("date").isNotNull())
-
-
-def _marker(kind: str, key, cond=None):
-    m = F.struct(F.lit(kind).alias("kind"), key.cast("string").alias("key"))
-    return m if cond is None else F.when(cond, m)
-
-
-def _markers(facts: DataFrame, *markers) -> DataFrame:
-    arr = F.filter(F.array(*markers), lambda m: m.isNotNull())
-    return facts.select("*", F.explode(arr).alias("m")).select("*", "m.kind", "m.key").drop("m")
-
-
-def _run(result: DataFrame, sink: SnapshotSink, checkpoint: str) -> None:
+    )
     query = (
-        result.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
+        delivered.writeStream.format("parquet")
+        .option("path", f"{base}/facts")
+        .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-
-
-def _locations(spark: SparkSession, name: str, source: str, out: str | None) -> tuple[str, str]:
-    base = out or store.workspace(spark, f"streams/{name}", store.digest(source))
-    return f"{base}/result", f"{base}/checkpoint"
+    facts = spark.read.schema(delivered.schema).parquet(f"{base}/facts")
+    return sessions.latest_copies(facts).where(~F.col("rejected") & F.col("date").isNotNull())
 
 
 def daily_activity(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Per session day: clean sessions, identified users, successful deposit
-    openings and converters, maintained from the stream under ``source``."""
-    result_path, checkpoint = _locations(spark, "daily_activity", source, out)
-    facts = session_stream(spark, source)
+    openings and converters among all rows delivered so far."""
+    by_user = session_facts(spark, "daily_activity", source, out).groupBy("date", "user_id").agg(
+        F.count("*").alias("sessions"), F.sum("conversions").alias("conversions")
+    )
     known = F.col("user_id").isNotNull()
-    marked = _markers(
-        facts,
-        _marker("session", F.col("session_id")),
-        _marker("user", F.col("user_id"), known),
-        _marker("converter", F.col("user_id"), known & (F.col("conversions") > 0)),
-    ).dropDuplicates(["kind", "date", "key"])
-    kind = F.col("kind")
-    counts = marked.groupBy("date").agg(
-        F.count_if(kind == "session").cast("bigint").alias("sessions"),
-        F.count_if(kind == "user").cast("bigint").alias("users"),
-        F.sum(F.when(kind == "session", F.col("conversions")).otherwise(0)).cast("bigint").alias("conversions"),
-        F.count_if(kind == "converter").cast("bigint").alias("converters"),
+    return by_user.groupBy("date").agg(
+        F.sum("sessions").alias("sessions"),
+        F.count_if(known).alias("users"),
+        F.sum("conversions").alias("conversions"),
+        F.count_if(known & (F.col("conversions") > 0)).alias("converters"),
     )
-    sink = SnapshotSink(result_path, ["date"])
-    _run(counts, sink, checkpoint)
-    return sink.read(spark, "date date, sessions bigint, users bigint, conversions bigint, converters bigint")
 
 
 def user_activity(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Per identified user, running totals over all sessions delivered so far."""
-    result_path, checkpoint = _locations(spark, "user_activity", source, out)
-    facts = session_stream(spark, source).where(F.col("user_id").isNotNull())
-    section_markers = F.transform("sections", lambda s: F.struct(F.lit("section").alias("kind"), s.alias("key")))
-    arr = F.concat(F.array(_marker("session", F.col("session_id"))), section_markers)
-    marked = (
-        facts.select("*", F.explode(arr).alias("m"))
-        .select("*", "m.kind", "m.key")
-        .drop("m")
-        .dropDuplicates(["kind", "user_id", "key"])
+    """Per identified user, totals over all sessions delivered so far."""
+    facts = session_facts(spark, "user_activity", source, out).where(F.col("user_id").isNotNull())
+    totals = facts.groupBy("user_id").agg(
+        F.count("*").alias("sessions"),
+        F.max("date").alias("last_date"),
+        F.sum("transfers").alias("transferencias"),
+        F.sum("conversions").alias("pf"),
+        F.max("investment").alias("seccion_inversiones"),
     )
-    session = F.col("kind") == "session"
-    totals = marked.groupBy("user_id").agg(
-        F.count_if(session).cast("bigint").alias("sessions"),
-        F.max(F.when(session, F.col("date"))).alias("last_date"),
-        F.sum(F.when(session, F.col("transfers")).otherwise(0)).cast("bigint").alias("transferencias"),
-        F.sum(F.when(session, F.col("conversions")).otherwise(0)).cast("bigint").alias("pf"),
-        F.count_if(F.col("kind") == "section").cast("bigint").alias("distinct_sections"),
-        F.max(F.when(session, F.col("investment"))).cast("bigint").alias("seccion_inversiones"),
+    sections = (
+        facts.select("user_id", F.explode("sections").alias("section")).distinct().groupBy("user_id").agg(F.count("*").alias("n"))
     )
-    sink = SnapshotSink(result_path, ["user_id"])
-    _run(totals, sink, checkpoint)
-    return sink.read(
-        spark,
-        "user_id string, sessions bigint, last_date date, transferencias bigint, pf bigint, "
-        "distinct_sections bigint, seccion_inversiones bigint",
+    return totals.join(sections, "user_id", "left").select(
+        "user_id", "sessions", "last_date", "transferencias", "pf", F.coalesce("n", F.lit(0)).cast("bigint").alias("distinct_sections"), "seccion_inversiones"
     )
 
 
@@ -138,17 +99,12 @@ def weekly_outcomes(
     last_week: dt.date = LAST_OUTCOME_WEEK,
 ) -> DataFrame:
     """Conversion outcome per (Sunday W, user) over days W-7..W-1, for every
-    W in range; a late row updates the week of its own session day.  The
-    label is a maximum, so repeated deliveries need no dedupe."""
-    result_path, checkpoint = _locations(spark, "weekly_outcomes", source, out)
-    facts = session_stream(spark, source).where(F.col("user_id").isNotNull() & (F.col("n_hits") > 0))
+    W in range; a late row updates the week of its own session day."""
+    facts = features.identified(session_facts(spark, "weekly_outcomes", source, out))
     weeks = facts.withColumn("week", F.next_day("date", "Sun")).where(
         F.col("week").between(F.lit(first_week), F.lit(last_week))
     )
-    labels = weeks.groupBy("week", "user_id").agg(F.max((F.col("conversions") > 0).cast("bigint")).alias("label"))
-    sink = SnapshotSink(result_path, ["week", "user_id"])
-    _run(labels, sink, checkpoint)
-    return sink.read(spark, "week date, user_id string, label bigint")
+    return weeks.groupBy("week", "user_id").agg(F.max((F.col("conversions") > 0).cast("bigint")).alias("label"))
 
 
 def stream_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,36 +17,18 @@ from propensa.sources import store, tables
 from propensa.streaming.activity import table_source
 
 
-def lookup_stream(
-    spark: SparkSession,
-    source: str,
-    current: DataFrame,
-    out: str | None = None,
-    dedupe_horizon: str | None = None,
-) -> DataFrame:
+def lookup_stream(spark: SparkSession, source: str, current: DataFrame, out: str | None = None) -> DataFrame:
     """Answer requests arriving under ``source`` from ``current`` scores;
     returns every answer written so far.
 
-    By default repeated deliveries are dropped exactly, keeping every
-    request id seen in the state.  With ``dedupe_horizon`` (for example
-    ``"2 days"``) a repeat is dropped only when it arrives within that time
-    of the first copy by ``requested_at``, and older ids leave the state, so
-    the state stays bounded.
-    """
-    base = out or store.workspace(spark, "streams/lookups", store.digest(source))
+    Repeated deliveries are dropped exactly: every request id seen stays in
+    the stream's state.  The score table is reduced to one row for each user
+    once, before the first batch."""
+    base = out or store.stream_folder(spark, "lookups", source)
+    scores = store.new_attempt(f"{base}/scores")
+    preds.latest(current).write.parquet(scores)
     requests = spark.readStream.schema(tables.LOOKUP_REQUESTS).parquet(source)
-    if dedupe_horizon is None:
-        unique = preds.unique_requests(requests)
-    else:
-        # Watermarks need an instant; the wall-clock UTC time serves, as the
-        # horizon is days and only the order of arrival matters.
-        unique = (
-            requests.withColumn("_event_time", F.col("requested_at").cast("timestamp"))
-            .withWatermark("_event_time", dedupe_horizon)
-            .dropDuplicatesWithinWatermark(["request_id"])
-            .drop("_event_time")
-        )
-    answers = preds.lookup(unique, preds.latest(current))
+    answers = preds.lookup(preds.unique_requests(requests), spark.read.parquet(scores))
     query = (
         answers.writeStream.outputMode("append")
         .format("parquet")

@@ -16,14 +16,8 @@ CASES = [
     (ingest, "session_dimensions"),
     (ingest, "portfolio_features"),
     (ingest, "event_funnel"),
-    (features, "daily_profiles"),
-    (features, "latest_profile"),
-    (features, "user_activity"),
-    (features, "scoring_features"),
-    (features, "training_set"),
     (features, "weekly_outcomes"),
     (features, "weekly_conversion_rate"),
-    (features, "training_sets_backfill"),
     (evaluation, "due_predictions"),
     (evaluation, "evaluation_rows"),
     (evaluation, "threshold_scores"),

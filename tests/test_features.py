@@ -125,3 +125,15 @@ def test_event_funnel_counts_spelling_variants_apart(spark, tmp_path):
     assert t["week"] == dt.date(2024, 3, 17)
     assert (t["started"], t["succeeded"], t["succeeded_variant_spelling"], t["errors"], t["cancels"], t["converters"]) == (1, 1, 1, 1, 0, 1)
     assert (d["succeeded"], d["cancels"], d["converters"]) == (0, 1, 0)
+
+
+def test_drop_incomplete(spark):
+    rows = [("a", 1, "0"), ("b", None, "1"), ("", 2, "1"), ("NULL", 3, None)]
+    got = features_of(spark.createDataFrame(rows, "user_id string, n_portfolios bigint, label string"))
+    assert got == [("", 2, 1), ("a", 1, 0)]
+
+
+def features_of(rows):
+    from propensa.operators import features
+
+    return sorted(tuple(r) for r in features.drop_incomplete(rows).collect())

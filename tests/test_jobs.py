@@ -31,7 +31,7 @@ def test_quantiles_are_ordered_and_present(spark, sf001):
 
 
 def test_holdout_counts_match_the_split(spark, sf001, scratch):
-    target = store.Store(root=scratch, seed_dir=sf001)
+    target = store.Store(root=scratch, seed_dir=sf001, train_missing=True)
     metrics = training.holdout_metrics(spark, sf001, target=target).collect()[0]
     split = training.stratified_split(spark, sf001).where("split = 'test'")
     counts = {r["label"]: r["n"] for r in split.groupBy("label").agg(F.count("*").alias("n")).collect()}
@@ -123,7 +123,7 @@ def test_section_reach_and_quantile_ranks(spark, sf001):
 
 
 def test_weekly_cycle_evaluates_before_scoring(spark, sf001, scratch):
-    target = store.Store(root=scratch, seed_dir=sf001)
+    target = store.Store(root=scratch, seed_dir=sf001, train_missing=True)
     before = sorted(evaluation.evaluate(spark, sf001, target.predictions(spark), dt.date(2024, 6, 30)).collect())
     logged = sorted(cycles.weekly_cycle(spark, sf001, target=target).collect())
     assert logged == before
@@ -131,3 +131,39 @@ def test_weekly_cycle_evaluates_before_scoring(spark, sf001, scratch):
     table = target.predictions(spark)
     assert table.where("predicted_week = '2024-06-30'").count() == features.scoring_features(spark, sf001).count()
     assert table.groupBy("user_id").count().where("count > 1").count() == 0
+
+
+def test_backfill_reports_every_anchor(spark, scratch):
+    """February has ten labelled users, but one converter only; March has nobody."""
+    from tests import builders
+
+    rows = []
+    for n in range(10):
+        rows.append(builders.session(2 * n, "2024-01-10", f"u{n}", "MASIVO", "no", None, ["V/home"]))
+        rows.append(builders.session(2 * n + 1, "2024-02-01", f"u{n}", "MASIVO", "no", None, ["C/home" if n < 1 else "V/home"]))
+    builders.write_sessions(spark, scratch, rows)
+    got = training.retrain_backfill(
+        spark, scratch, dt.date(2024, 2, 1), dt.date(2024, 3, 31), target=store.Store(root=f"{scratch}/store")
+    ).collect()
+    assert [(r["training_date"], r["status"]) for r in got] == [
+        (dt.date(2024, 2, 5), "too few rows"), (dt.date(2024, 3, 4), "too few rows"),
+    ]
+
+
+def test_score_drift(spark, scratch):
+    week, at = dt.date(2024, 4, 7), dt.datetime(2024, 4, 8)
+    day = dt.timedelta(days=1)
+    rows = [
+        ("a", week, at, 0.2, "m1"), ("a", week, at, 0.2, "m1"),  # written twice
+        ("a", week, at + day, 0.3, "m1"),  # scored again
+        ("a", week + 14 * day, at, 0.75, "m2"),
+        ("a", week + 21 * day, at, None, "m2"),
+        ("b", week, at, 0.5, "m1"),
+    ]
+    schema = "user_id string, predicted_week date, scored_at timestamp_ntz, proba double, model string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/score_history.parquet")
+    got = sorted(tuple(r) for r in evaluation.score_drift(spark, scratch).collect())
+    assert got == [
+        ("a", week + 14 * day, week, 0.75, 0.3, 0.45, "m2", "m1"),
+        ("a", week + 21 * day, week + 14 * day, None, 0.75, None, "m2", "m2"),
+    ]

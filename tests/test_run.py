@@ -17,7 +17,7 @@ def test_command_line_jobs(spark, sf001, scratch):
 
     root = f"{scratch}/deployment"
     run.main(["evaluate", sf001, "--date", "2024-06-30", "--store", root])
-    run.main(["score", sf001, "--date", "2024-06-30", "--store", root])
+    run.main(["score", sf001, "--date", "2024-06-30", "--store", root, "--train-missing"])
     run.main(["lookup", sf001, "--store", root, "--out", f"{scratch}/answers"])
     target = store.Store(root=root, seed_dir=sf001)
     assert target.snapshots(spark) == [1]

@@ -87,9 +87,20 @@ def test_snapshots_survive_a_stopped_write(spark, scratch):
     assert [r["proba"] for r in target.predictions(spark).collect()] == [0.7]
 
 
-def test_store_rejects_missing_checkpoint_dir():
-    with pytest.raises(Exception):
-        store.Store(root="").registry(None)
+def test_missing_model_of_a_deployment_is_an_error(spark, scratch):
+    from propensa.plans import training
+
+    with pytest.raises(LookupError, match="no complete model"):
+        training.ensure_model(spark, scratch, store.Store(root=scratch), "model-2024-03-17.pkl", dt.date(2024, 3, 17))
+
+
+def test_version_key_follows_the_files(spark, scratch):
+    path = f"{scratch}/tables/t.parquet"
+    spark.range(3).write.parquet(path)
+    first = store.version_key(spark, f"{scratch}/tables")
+    assert store.version_key(spark, f"{scratch}/tables") == first
+    spark.range(4).write.mode("overwrite").parquet(path)
+    assert store.version_key(spark, f"{scratch}/tables") != first
 
 
 def test_stand_in_number_of_any_length(spark):
@@ -97,6 +108,6 @@ def test_stand_in_number_of_any_length(spark):
 
     from propensa.plans.predictions import number_mod
 
-    ids = ["  123 ", "", "12a", "9" * 60, "\t5", "10000438461"]
+    ids = ["  123 ", "", "12a", "9" * 60, "\t5", "10000438461", "123\n4"]
     got = [r["m"] for r in spark.createDataFrame([(i,) for i in ids], "u string").select(number_mod(F.col("u"), 101).alias("m")).collect()]
-    assert got == [123 % 101, 0, 0, int("9" * 60) % 101, 0, 10000438461 % 101]
+    assert got == [123 % 101, 0, 0, int("9" * 60) % 101, 0, 10000438461 % 101, 0]

@@ -67,35 +67,32 @@ def test_lookup_stream_restart(spark, scratch):
     assert got.where(F.col("request_id") == 1).count() == 1
 
 
-def test_sink_deltas_and_compaction(spark, scratch):
-    from propensa.streaming.sink import SnapshotSink
-
-    sink = SnapshotSink(os.path.join(scratch, "sink"), ["k"], compact_every=3)
-    batches = [
-        [("a", 1), ("b", 1)],
-        [("a", 2)],
-        [("c", 5)],
-        [("b", 7)],
-        [("a", 9), ("d", 1)],
+def test_corrections_replace_earlier_copies(spark, scratch):
+    """Session 1 is corrected and session 2 becomes invalid, in both orders of arrival."""
+    s = builders.session
+    old = [s(1, "2024-03-10", "u1", hits=["C/home"]), s(2, "2024-03-10", "u2", hits=["C/home"])]
+    later = dt.datetime(2024, 3, 20)
+    new = [
+        s(1, "2024-03-10", "u3", hits=["V/home"], exported_at=later),
+        s(2, "2024-03-10", "u2", hits=["C/home"], exported_at=later, extra_dims=[(19, "u4")]),
     ]
-    expected = {}
-    for i, rows in enumerate(batches):
-        sink(spark.createDataFrame(rows, "k string, v bigint"), i)
-        expected.update(dict(rows))
-        got = {r["k"]: r["v"] for r in sink.read(spark, "k string, v bigint").collect()}
-        assert got == expected, i
-    # A retried batch writes a new attempt with the same rows.
-    sink(spark.createDataFrame(batches[4], "k string, v bigint"), 4)
-    assert {r["k"]: r["v"] for r in sink.read(spark, "k string, v bigint").collect()} == expected
-    names = sorted(os.listdir(os.path.join(scratch, "sink")))
-    assert names[0].startswith("delta=") and any(n.startswith("full=") for n in names)
+    for order, parts in (("forward", [old, new]), ("backward", [new, old])):
+        source, out = os.path.join(scratch, order), os.path.join(scratch, order + "-out")
+        for i, rows in enumerate(parts):
+            _write_part(spark, source, f"part{i}", rows)
+            got = activity.daily_activity(spark, f"{source}/*", out).collect()
+        assert [tuple(r) for r in got] == [(dt.date(2024, 3, 10), 1, 1, 0, 0)]
+        weeks = activity.weekly_outcomes(spark, f"{source}/*", out + "-weeks").collect()
+        assert [tuple(r) for r in weeks] == [(dt.date(2024, 3, 17), "u3", 0)]
 
 
-def test_lookup_stream_with_bounded_dedupe(spark, scratch):
-    source = os.path.join(scratch, "requests")
-    current = spark.createDataFrame([("a", 0.7, "m2", "2024-03-18")], "user_id string, proba double, model string, predicted_week string")
-    ts = dt.datetime(2024, 3, 18, 10)
-    rows = [(1, ts, "a", "crm"), (1, ts, "a", "crm"), (2, ts, "b", "crm")]
-    spark.createDataFrame(rows, tables.LOOKUP_REQUESTS).write.parquet(f"{source}/p1")
-    got = lookups.lookup_stream(spark, f"{source}/*", current, os.path.join(scratch, "out"), dedupe_horizon="2 days")
-    assert sorted((r["request_id"], r["found"]) for r in got.collect()) == [(1, True), (2, False)]
+def test_replaced_file_starts_afresh(spark, scratch):
+    source = os.path.join(scratch, "landing")
+    s = builders.session
+    _write_part(spark, source, "part1", [s(1, "2024-03-10", "u1", hits=["C/home"])])
+    assert activity.daily_activity(spark, f"{source}/*").first()["sessions"] == 1
+    _write_part(spark, source, "part2", [s(2, "2024-03-10", "u1", hits=["C/home"])])
+    assert activity.daily_activity(spark, f"{source}/*").first()["sessions"] == 2
+    _write_part(spark, source, "part1", [s(n, "2024-03-11", "u1", hits=["C/home"]) for n in (3, 4, 5)])
+    got = {r["date"].day: r["sessions"] for r in activity.daily_activity(spark, f"{source}/*").collect()}
+    assert got == {10: 1, 11: 3}
