@@ -64,8 +64,8 @@ def _targets(cells: DataFrame, column: str, mix: Mix, total: float) -> DataFrame
     else:
         aim = F.pow(F.col("tokens") / total, F.lit(mix.power[column]))
     sums = sums.select(F.col(column).alias("value"), aim.alias("aim"))
-    all_ = sums.agg(F.sum("aim").alias("sum"))
-    return sums.crossJoin(all_).select("value", (F.col("aim") / F.col("sum") * total * mix.keep).alias("target"))
+    whole = sums.agg(F.sum("aim")).scalar()
+    return sums.select("value", (F.col("aim") / whole * total * mix.keep).alias("target"))
 
 
 def cell_weights(cells: DataFrame, mix: Mix) -> DataFrame:
