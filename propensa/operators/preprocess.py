@@ -94,6 +94,10 @@ class Preparation:
         one_hot = [F.when(code == F.lit(c), F.lit(1.0)).otherwise(F.lit(0.0)) for c in self.categories]
         return F.array(*self.scaled(), *one_hot, *passthrough)
 
+    def units(self) -> list[float]:
+        """What one more of a count, or a set flag, adds to each slot."""
+        return [1 / sd if sd else 1.0 for sd in self.sds] + [1.0] * (self.width - len(self.sds))
+
     def transform(self, df: DataFrame, *keep: str) -> DataFrame:
         return df.select(*keep, self.vector().alias("features"))
 

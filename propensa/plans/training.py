@@ -68,7 +68,7 @@ def prepare_rows(rows: DataFrame, anchor: dt.date) -> Prepared:
     reduced = lineage.cut(
         sampling.undersample(assembled, "label", "user_id", config.UNDERSAMPLE_RATIO, config.SPLIT_SEED)
     )
-    balanced = lineage.cut(smote.smote(reduced, config.SMOTE_NEIGHBORS, config.SPLIT_SEED))
+    balanced = lineage.cut(smote.smote(reduced, config.SMOTE_NEIGHBORS, config.SPLIT_SEED, prep.units()))
     return Prepared(anchor, split, prep, balanced)
 
 
@@ -165,7 +165,9 @@ def chosen_model(spark: SparkSession, target: store.Store, week: dt.date) -> tup
 
 
 def _training_rows(spark: SparkSession, tables_dir: str, training_date) -> DataFrame:
-    return feature_jobs.training_set(spark, tables_dir, as_date(training_date))
+    """Training set of D, written out because it is read twice: to fit or
+    count, and for the result."""
+    return lineage.cut(feature_jobs.training_set(spark, tables_dir, as_date(training_date)))
 
 
 def fit_preprocessor(
@@ -231,15 +233,19 @@ def undersample(spark: SparkSession, tables_dir: str, training_date=SAMPLE.train
 
 def minority_neighbors(spark: SparkSession, tables_dir: str, training_date=SAMPLE.training_date) -> DataFrame:
     """The k = min(5, m - 1) nearest positive rows of every positive row."""
-    assembled = lineage.cut(assemble_features(spark, tables_dir, training_date).where(F.col("label") == 1))
-    k = smote.neighbor_count(assembled.count(), config.SMOTE_NEIGHBORS)
-    return smote.minority_neighbors(assembled.select("user_id", "features"), k, config.SPLIT_SEED)
+    rows = _training_rows(spark, tables_dir, training_date)
+    prep = preprocess.fit(rows)
+    positive = lineage.cut(prep.transform(rows.where("label = 1"), "user_id"))
+    k = smote.neighbor_count(positive.count(), config.SMOTE_NEIGHBORS)
+    return smote.minority_neighbors(positive, k, prep.units())
 
 
 def smote_rows(spark: SparkSession, tables_dir: str, training_date=SAMPLE.training_date) -> DataFrame:
     """The training rows balanced with synthetic positive rows."""
-    assembled = lineage.cut(assemble_features(spark, tables_dir, training_date))
-    return smote.smote(assembled, config.SMOTE_NEIGHBORS, config.SPLIT_SEED)
+    rows = _training_rows(spark, tables_dir, training_date)
+    prep = preprocess.fit(rows)
+    assembled = lineage.cut(prep.transform(rows, "user_id", "label"))
+    return smote.smote(assembled, config.SMOTE_NEIGHBORS, config.SPLIT_SEED, prep.units())
 
 
 def fit_forest(spark: SparkSession, tables_dir: str, training_date=SAMPLE.training_date) -> DataFrame:

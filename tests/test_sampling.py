@@ -61,7 +61,7 @@ def test_neighbors_match_brute_force(spark):
     rows += [("dup-a", [1.0, 1.0, 1.0]), ("dup-b", [1.0, 1.0, 1.0]), ("far", [40.0, -3.0, 9.0])]
     df = spark.createDataFrame(rows, "user_id string, features array<double>")
     got = {}
-    for r in smote.minority_neighbors(df, 5, 42).collect():
+    for r in smote.minority_neighbors(df, 5).collect():
         got.setdefault(r["user_id"], []).append((r["rank"], r["neighbor_id"]))
     expected = _brute_force(rows, 5)
     assert set(got) == set(expected)
@@ -69,6 +69,31 @@ def test_neighbors_match_brute_force(spark):
         assert [n for _, n in sorted(ns)] == expected[u], u
 
 
+def test_neighbors_of_scaled_counts_and_flags(spark):
+    # Small counts over awkward deviations beside six flags; distances are
+    # compared as whole steps, so ties are exact whatever the scaling does.
+    rnd = np.random.default_rng(5)
+    whole = np.concatenate([rnd.poisson([2.0, 1.0], (160, 2)), rnd.random((160, 6)) < 0.3], axis=1).astype(float)
+    whole[0, 0] = 900.0
+    sds = np.array([71.3, 0.97] + [1.0] * 6)
+    means = np.array([2.1, 1.3] + [0.0] * 6)
+    ids = [f"u{i:03d}" for i in range(160)]
+    df = spark.createDataFrame(
+        [(u, [float(v) for v in x]) for u, x in zip(ids, (whole - means) / sds)], "user_id string, features array<double>"
+    )
+    got = {}
+    for r in smote.minority_neighbors(df, 5, [float(1 / s) for s in sds]).collect():
+        got[r["user_id"], r["rank"]] = (r["neighbor_id"], r["distance"])
+    assert len(got) == 160 * 5
+    for i, u in enumerate(ids):
+        steps = np.abs(whole - whole[i])
+        d2 = (steps[:, 0] / sds[0]) ** 2 + (steps[:, 1] / sds[1]) ** 2 + steps[:, 2:].sum(axis=1)
+        # Two different sums of steps are never nearly equal here, so 12 digits tell ties.
+        order = sorted((round(d, 12), v) for d, v in zip(d2, ids) if v != u)[:5]
+        assert [got[u, n + 1][0] for n in range(5)] == [v for _, v in order], u
+        assert [got[u, n + 1][1] for n in range(5)] == pytest.approx([d**0.5 for d, _ in order], abs=1e-6)
+
+
 def test_synthetic_rows_lie_between_parents(spark):
     pos = [(f"p{i}", 1, [float(i), float(2 * i % 5)]) for i in range(6)]
     neg = [(f"n{i}", 0, [0.0, 0.0]) for i in range(20)]
