@@ -136,6 +136,7 @@ class SampleRun:
 
     week: dt.date = dt.date(2024, 6, 30)
     training_date: dt.date = dt.date(2024, 6, 3)
+    model_date: dt.date = dt.date(2024, 6, 16)  # when the model that scores the week was trained
     span_start: dt.date = dt.date(2024, 1, 1)
     span_end: dt.date = dt.date(2024, 6, 30)
 

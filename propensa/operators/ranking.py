@@ -2,8 +2,8 @@
 
 A window partitioned only by a class or a model would put each whole group
 in one task.  These helpers first cut the ordering value (a number in
-[0, 1]: a hash draw or a probability) into equal-width buckets, total each
-bucket (a small table: groups x buckets), turn the bucket totals into
+[0, 1]: a hash draw, or a probability after :func:`spread`) into equal-width
+buckets, total each bucket (a small table: groups x buckets), turn the bucket totals into
 running offsets, and finish with a window per (group, bucket).  Results are
 exact; only the work split depends on the bucket count.  Values outside
 [0, 1] fall into the edge buckets, which keeps the order and only costs
@@ -25,6 +25,14 @@ def bucket_of(value: Column, buckets: int) -> Column:
     return F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1))
 
 
+def spread(score: Column) -> Column:
+    """A number in [0, 1] that never falls as ``score`` rises and gives the
+    scores near 0 and near 1, where most lie, as much room as those between."""
+    near_0 = F.log2(F.greatest(score, F.lit(2.0**-30))) / 30 + 1
+    near_1 = -F.log2(F.greatest(1 - score, F.lit(2.0**-30))) / 30
+    return (F.least(near_0, F.lit(1.0)) + F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)) + F.greatest(near_1, F.lit(0.0))) / 3
+
+
 def uniform_draw(seed: int, purpose: str, *keys: Column | str) -> Column:
     """A seeded pseudo-random number in [0, 1) derived from the row's keys
     only, so it does not depend on partitioning or row order."""
@@ -70,7 +78,7 @@ def running_below(
     """For a frame with one row per (groups, value), add ``<c>_below``: the sum
     of ``c`` over rows of the same group with a strictly smaller ``value``."""
     b = "_bucket"
-    tagged = df.withColumn(b, bucket_of(F.col(value), buckets))
+    tagged = df.withColumn(b, bucket_of(spread(F.col(value)), buckets))
     totals = tagged.groupBy(*groups, b).agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
     before_bucket = Window.partitionBy(*groups).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -225,33 +225,41 @@ def evaluation_log(spark: SparkSession, tables_dir: str, week: dt.date | str = S
     )
 
 
-def evaluate_all_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Evaluate every ISO predicted_week still stored against its following
-    week, in one pass over the sessions.
+def outcomes_after(spark: SparkSession, tables_dir: str, starts: list[dt.date]) -> DataFrame:
+    """(week_start, user_id, label) for the seven days from each of ``starts``,
+    in one pass over the sessions.
 
-    The distinct weeks are few (one per scoring run); each session fact is
-    tagged with the weeks whose outcome window covers its day.
-    """
-    preds = tables.predictions(spark, tables_dir).withColumn(
-        "week_start", dates.strict_iso_date(F.col("predicted_week"))
-    ).where(F.col("week_start").isNotNull())
-    starts = sorted(r["week_start"] for r in preds.select("week_start").distinct().collect())
+    The starts are few (one per scoring run); each session fact is tagged with
+    those whose week covers its day."""
     if not starts:
-        return summarize(pair(preds.where(F.lit(False)), spark.createDataFrame([], "user_id string, label bigint")))
-    facts = sessions.activity_facts(spark, tables_dir, starts[0], starts[-1] + dt.timedelta(days=6))
+        return spark.createDataFrame([], "week_start date, user_id string, label bigint")
+    facts = sessions.activity_facts(spark, tables_dir, min(starts), max(starts) + dt.timedelta(days=6))
     covering = F.filter(
         F.array(*[F.lit(s) for s in starts]),
         lambda s: (F.col("date") >= s) & (F.col("date") <= F.date_add(s, 6)),
     )
-    outcomes = feat.outcomes(facts.withColumn("week_start", F.explode(covering)), keys=["week_start"])
-    rows = preds.join(outcomes, ["week_start", "user_id"], "inner").select(
+    return feat.outcomes(facts.withColumn("week_start", F.explode(covering)), keys=["week_start"])
+
+
+def scored_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored score with an ISO predicted_week next to the outcome of the
+    week that followed it."""
+    preds = tables.predictions(spark, tables_dir).withColumn(
+        "week_start", dates.strict_iso_date(F.col("predicted_week"))
+    ).where(F.col("week_start").isNotNull())
+    starts = sorted(r["week_start"] for r in preds.select("week_start").distinct().collect())
+    return preds.join(outcomes_after(spark, tables_dir, starts), ["week_start", "user_id"], "inner").select(
         "user_id",
         F.col("proba").alias("predicted_value"),
         F.col("label").alias("true_value"),
         "model",
         F.col("week_start").alias("predicted_week"),
     )
-    return summarize(rows)
+
+
+def evaluate_all_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Evaluate every ISO predicted_week still stored against its following week."""
+    return summarize(scored_weeks(spark, tables_dir))
 
 
 # DuckDB formulations of the sample-run evaluation (W = 2024-06-30), kept as

@@ -150,6 +150,18 @@ def training_sets(spark: SparkSession, tables_dir: str, anchors: list[dt.date])
     )
 
 
+def scoring_sets(spark: SparkSession, tables_dir: str, weeks: list[dt.date]) -> DataFrame:
+    """Scoring features of several weeks (``query_date``) in one pass."""
+    window = config.SCORING_FEATURE_WINDOW
+    facts = sessions.activity_facts(spark, tables_dir, window.bounds(min(weeks))[0], window.bounds(max(weeks))[1])
+    covering = F.filter(
+        F.array(*[F.lit(w) for w in weeks]),
+        lambda w: (F.col("date") >= F.date_sub(w, window.start)) & (F.col("date") <= F.date_sub(w, window.end)),
+    )
+    summary = feat.user_summary(facts.withColumn("query_date", F.explode(covering)), ["query_date"])
+    return summary.select(*feat.feature_columns(summary, F.col("query_date")))
+
+
 def training_sets_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows for every anchor date the registry records, in one run."""
     return training_sets(spark, tables_dir, registry_anchors(spark, tables_dir))

@@ -269,7 +269,7 @@ def event_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean session is summarised row-locally first, so only a few numbers
     per session and operation reach the shuffle.
     """
-    hits = F.col("hits")
+    hits = sessions.hit_records()
 
     def counts(category: str):
         def exact_cat(h):
@@ -308,9 +308,9 @@ def event_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
                 cancels.alias("cancels"),
             )
         )
-    clean = sessions.clean(spark, tables_dir, user_id=sessions.user_id(), hits=sessions.hit_records())
+    clean = sessions.clean(spark, tables_dir, user_id=sessions.user_id(), funnel=F.array(*per_session))
     rows = clean.select(
-        F.next_day("date", "Sun").alias("week"), "user_id", F.explode(F.array(*per_session)).alias("e")
+        F.next_day("date", "Sun").alias("week"), "user_id", F.explode("funnel").alias("e")
     ).select("week", "user_id", "e.*")
     return rows.groupBy("week", "event").agg(
         F.sum("started").cast("bigint").alias("started"),

@@ -57,18 +57,23 @@ def prepare(spark: SparkSession, tables_dir: str, anchor: dt.date) -> Prepared:
     return prepare_rows(feature_jobs.training_set(spark, tables_dir, anchor), anchor)
 
 
-def prepare_rows(rows: DataFrame, anchor: dt.date) -> Prepared:
-    """Split, fit the preparation on the training part and balance it."""
+def balance(assembled: DataFrame, units: list[float]) -> DataFrame:
+    """Fewer negative rows, then synthetic positive ones, from (user_id, label, features)."""
+    reduced = lineage.cut(
+        sampling.undersample(assembled, "label", "user_id", config.UNDERSAMPLE_RATIO, config.SPLIT_SEED)
+    )
+    return lineage.cut(smote.smote(reduced, config.SMOTE_NEIGHBORS, config.SPLIT_SEED, units))
+
+
+def prepare_rows(rows: DataFrame, anchor: dt.date, category_rows: DataFrame | None = None) -> Prepared:
+    """Split, fit the preparation on the training part and balance it.  User
+    types get their slots from ``category_rows``, by default all of ``rows``."""
     split = split_rows(rows)
     train_rows = sampling.bounded(
         split.where(F.col("split") == "train"), "label", "user_id", config.FOREST_ROWS, config.SPLIT_SEED
     )
-    prep = preprocess.fit(train_rows, category_rows=split)
-    assembled = prep.transform(train_rows, "user_id", "label")
-    reduced = lineage.cut(
-        sampling.undersample(assembled, "label", "user_id", config.UNDERSAMPLE_RATIO, config.SPLIT_SEED)
-    )
-    balanced = lineage.cut(smote.smote(reduced, config.SMOTE_NEIGHBORS, config.SPLIT_SEED, prep.units()))
+    prep = preprocess.fit(train_rows, category_rows=split if category_rows is None else category_rows)
+    balanced = balance(prep.transform(train_rows, "user_id", "label"), prep.units())
     return Prepared(anchor, split, prep, balanced)
 
 
