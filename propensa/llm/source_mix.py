@@ -3,7 +3,8 @@
 Documents are counted in cells of source, language and topic.  The cells'
 token weights are raked to the target share of each source, then of each
 language, then of each topic, again and again until all three hold; a cell
-never gets more tokens than it has.  Each document is then drawn with the
+never gets more tokens than it has.  Targets beyond what a value has to give
+are cut to what it has, and the others make up for it.  Each document is then drawn with the
 probability that its cell needs.
 """
 
@@ -29,11 +30,13 @@ class Mix:
     """``power`` flattens the shares of a column: a value with share s of all
     tokens aims at a share in proportion to s ** power.  ``shares`` names
     targets outright, as {column: {value: weight}}; values not named aim at
-    nothing.  ``keep`` is the share of all tokens to draw."""
+    nothing.  ``keep`` is the share of all tokens to draw, ``most`` that of any
+    one value's tokens; ``tolerance`` is how far a share may be off its target."""
 
     power: dict[str, float] = field(default_factory=lambda: {"source": 0.7, "lang": 0.8, "topic": 0.9})
     shares: dict[str, dict[str, float]] = field(default_factory=dict)
     keep: float = 0.8
+    most: float = 0.9
     tolerance: float = 0.01
     sweeps: int = 20
     seed: int = 7
@@ -57,15 +60,20 @@ def token_count(text: Column) -> Column:
 
 def _targets(cells: DataFrame, column: str, mix: Mix, total: float) -> DataFrame:
     """(value, target tokens) for each value of ``column``."""
-    sums = cells.groupBy(column).agg(F.sum("tokens").alias("tokens"))
+    sums = cells.groupBy(F.col(column).alias("value")).agg(F.sum("tokens").cast("double").alias("tokens"))
     if column in mix.shares:
         named = F.create_map(*(F.lit(x) for pair in mix.shares[column].items() for x in pair))
-        aim = F.coalesce(named[F.col(column)], F.lit(0.0))
+        aim = F.coalesce(named[F.col("value")].cast("double"), F.lit(0.0))
     else:
         aim = F.pow(F.col("tokens") / total, F.lit(mix.power[column]))
-    sums = sums.select(F.col(column).alias("value"), aim.alias("aim"))
-    whole = sums.agg(F.sum("aim")).scalar()
-    return sums.select("value", (F.col("aim") / whole * total * mix.keep).alias("target"))
+    sums = saved(sums.select("value", aim.alias("aim"), (F.col("tokens") * mix.most).alias("most")))
+    # Tokens for each unit of aim: more, as long as more values give all they can.
+    rate, before = 0.0, -1.0
+    while rate > before:
+        full = F.col("aim") * rate > F.col("most")
+        given, aims = sums.agg(F.sum(F.when(full, F.col("most"))), F.sum(F.when(~full, F.col("aim")))).first()
+        before, rate = rate, (total * mix.keep - (given or 0.0)) / aims if aims else rate
+    return sums.select("value", F.least("most", F.col("aim") * rate).alias("target"))
 
 
 def cell_weights(cells: DataFrame, mix: Mix) -> DataFrame:
@@ -78,16 +86,17 @@ def cell_weights(cells: DataFrame, mix: Mix) -> DataFrame:
         cells = cells.join(aims, F.col(c).eqNullSafe(F.col(f"_{c}"))).drop(f"_{c}")
     cells = saved(cells.withColumn("weight", F.col("tokens") * mix.keep))
     for _ in range(mix.sweeps):
-        cells = cells.withColumn("before", F.col("weight"))
+        cells = cells.withColumn("off", F.lit(0.0))
         for c in columns:
+            target = F.col(f"target_{c}")
             cells = cells.withColumn("now", F.sum("weight").over(Window.partitionBy(c)))
-            raked = F.when(F.col("now") > 0, F.col("weight") * F.col(f"target_{c}") / F.col("now")).otherwise(0.0)
-            cells = cells.withColumn("weight", F.least(F.col("tokens").cast("double"), raked))
-        moved = F.abs(F.col("weight") - F.col("before")) / F.greatest("before", F.lit(1.0))
-        cells = saved(cells.withColumn("moved", moved).drop("before", "now"))
-        if (cells.agg(F.max("moved")).first()[0] or 0.0) <= mix.tolerance:
+            raked = F.when(F.col("now") > 0, F.col("weight") * target / F.col("now")).otherwise(0.0)
+            off = F.abs(F.col("now") - target) / F.greatest(target, F.lit(1.0))
+            cells = cells.withColumns({"weight": F.least(F.col("tokens").cast("double"), raked), "off": F.greatest("off", off)})
+        cells = saved(cells.drop("now"))
+        if (cells.agg(F.max("off")).first()[0] or 0.0) <= mix.tolerance:
             break
-        cells = cells.drop("moved")
+        cells = cells.drop("off")
     return cells.select(*columns, "tokens", "weight")
 
 
