@@ -15,6 +15,9 @@ from propensa.llm import decontamination, line_quality, near_duplicates, repeate
 from propensa.llm.storage import shared_folder
 
 LEAST_QUALITY = 0.7
+# Texts that share 80% of their word sequences are copies; with 35 bands, a pair
+# at this limit is missed with a probability below one in a million.
+NEAR = near_duplicates.SetSketch(percent=80, bands=35)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -26,7 +29,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return near_duplicates.first_of_each_group(docs)
+    return near_duplicates.first_of_each_group(docs, config=NEAR)
 
 
 def repeats_cut(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

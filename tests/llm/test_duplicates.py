@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from propensa.llm import near_duplicates, repeated_passages
 
 VOCABULARY = [f"w{i}" for i in range(3000)]
@@ -107,3 +108,12 @@ def test_passages_are_cut_to_one_copy(spark):
     assert sum(" ".join(long) in (t or "") for t in left.values()) == 1
     assert left[40].split() == twice + ["between"]
     assert all(left[i] == before[i] for i in before if i not in found)
+
+
+def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    text = prose(random.Random(8), 100)
+    copy = [*text[:30], "changed", *text[31:70], "changed", *text[71:]]
+    a, b = shingles(" ".join(text)), shingles(" ".join(copy))
+    assert 0.8 <= len(a & b) / len(a | b) < 0.85
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(copy))], "doc_id bigint, text string")
+    assert [r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()] == [1]
