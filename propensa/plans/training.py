@@ -69,11 +69,10 @@ def prepare_rows(rows: DataFrame, anchor: dt.date, category_rows: DataFrame | No
     """Split, fit the preparation on the training part and balance it.  User
     types get their slots from ``category_rows``, by default all of ``rows``."""
     split = split_rows(rows)
-    train_rows = sampling.bounded(
-        split.where(F.col("split") == "train"), "label", "user_id", config.FOREST_ROWS, config.SPLIT_SEED
-    )
+    train_rows = split.where(F.col("split") == "train")
     prep = preprocess.fit(train_rows, category_rows=split if category_rows is None else category_rows)
-    balanced = balance(prep.transform(train_rows, "user_id", "label"), prep.units())
+    forest_rows = sampling.bounded(train_rows, "label", "user_id", config.FOREST_ROWS, config.SPLIT_SEED)
+    balanced = balance(prep.transform(forest_rows, "user_id", "label"), prep.units())
     return Prepared(anchor, split, prep, balanced)
 
 

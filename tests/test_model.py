@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from propensa import config
-from propensa.operators import forest
+from propensa.operators import forest, preprocess
 from propensa.plans import training
 from propensa.sources import store
 
@@ -51,3 +51,9 @@ def test_planted_signal_and_reload(spark, planted, scratch):
     assert all(0.0 <= p <= 1.0 for p in a.values())
     prep = spark.read.parquet(target.preparation_path(path))
     assert prep.count() == 17
+
+
+def test_preparation_is_fitted_on_all_training_rows(planted, monkeypatch):
+    monkeypatch.setattr(config, "FOREST_ROWS", 400)
+    run = training.prepare_rows(planted, dt.date(2024, 6, 3))
+    assert run.prep == preprocess.fit(run.split.where("split = 'train'"), category_rows=run.split)
