@@ -1,7 +1,7 @@
 """Main text of web pages from container paths that a host's pages agree on.
 
-1. Every page scores its containers by the text of the blocks in them, and
-   names the best one by its path: tags and classes with digits generalised.
+1. Every page looks for the lowest container that holds its whole article, and
+   names it by its path: tags and classes with digits generalised.
 2. Spark counts these votes by host; each host gets one winning path.
 3. The text of every page is taken from its elements at the host's path, or
    from its own best container where the page has no such element.
@@ -41,6 +41,11 @@ INLINE = {
 VOID = {"area", "base", "col", "embed", "hr", "input", "link", "meta", "param", "source", "track"}
 # Elements that hold text, not other blocks: a new block ends them.
 TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "dt"}
+# Elements that are parts of an article, never all of it.
+PARTS = {"ul", "ol", "li", "dl", "dd", "table", "thead", "tbody", "tfoot", "tr", "td", "th", "pre", "blockquote", "figure", "figcaption"}
+MARKED = re.compile(r"(?:^|/)(?:article|main)(?:[./]|$)")
+# A block with so many letters outside links is never left out as a stray line.
+LONG = 40
 
 
 def blocks(html: str) -> Iterator[tuple[str, str, int]]:
@@ -96,19 +101,30 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
 
 
 def best_container(found: list[tuple[str, str, int]]) -> tuple[str, float]:
-    """The path with the most text in its own blocks; half of a block's text
-    counts for the container around it, and text in links counts against it."""
-    score: dict[str, float] = {}
+    """The path of the lowest container with all long blocks and 95% of the
+    text, and the letters in it; text in links counts against its block.  Where
+    most text is inside ``article`` or ``main``, the rest doesn't count."""
+    own: dict[str, tuple[int, int]] = {}
     for path, text, links in found:
-        worth = len(text) - 2.0 * links
-        score[path] = score.get(path, 0.0) + worth
-        outer = path.rpartition("/")[0]
-        if outer:
-            score[outer] = score.get(outer, 0.0) + worth / 2
-    for path in score:
-        if re.search(r"(?:^|/)(?:article|main)\b[^/]*$", path):
-            score[path] = score[path] * 2 + 1000
-    return min(score.items(), key=lambda x: (-x[1], x[0])) if score else ("", 0.0)
+        worth = max(len(text) - 2 * links, 0)
+        letters, long = own.get(path, (0, 0))
+        own[path] = letters + worth, long + (worth >= LONG)
+    marked = {path: x for path, x in own.items() if MARKED.search(path)}
+    if 2 * sum(x[0] for x in marked.values()) > sum(x[0] for x in own.values()):
+        own = marked
+    held: dict[str, tuple[int, int]] = {"": (0, 0)}
+    for path, (letters, long) in own.items():
+        names = path.split("/") if path else []
+        whole = next((i for i, name in enumerate(names) if name.partition(".")[0] in PARTS), len(names))
+        for depth in range(whole + 1):
+            outer = "/".join(names[:depth])
+            before = held.get(outer, (0, 0))
+            held[outer] = before[0] + letters, before[1] + long
+    letters, long = held[""]
+    if not letters:
+        return "", 0.0
+    best = max((path for path, x in held.items() if 100 * x[0] >= 95 * letters and x[1] == long), key=len)
+    return best, float(held[best][0])
 
 
 def within(path: str, container: str) -> bool:
