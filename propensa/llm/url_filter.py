@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propensa.llm.storage import saved
+
 FEATURES = [
     "length", "host_length", "depth", "digits", "entropy", "parameters", "host_parts", "hyphens", "longest_part", "suffix_bad", "suffix_seen"
 ]
@@ -24,8 +26,8 @@ BAD_HOST_TERMS = ["casino", "bets", "adult", "pills", "spam", "ads"]
 
 @dataclass(frozen=True)
 class Trees:
-    """Size of the model, the labelled URLs of each class that it is fitted
-    on, and the probability of "bad" from which a URL is blocked."""
+    """Size of the model, the most labelled URLs of each class that it is
+    fitted on (they stand for all of their class), and the probability of "bad" from which a URL is blocked."""
 
     trees: int = 15
     depth: int = 4
@@ -95,14 +97,19 @@ def judged(urls: DataFrame, labelled: DataFrame, rules: dict[str, str], url_col:
     if the labels don't have both classes there is nothing to learn, and it is
     allowed."""
     trees = trees or Trees()
-    known = with_features(with_parts(labelled.where("bad is not null").dropDuplicates(["url"]), "url"), "url")
+    known = saved(with_parts(labelled.where("bad is not null").select("url", "bad").dropDuplicates(["url"]), "url"))
+    counts = {r.bad: r.n for r in known.where("bad in (0, 1)").groupBy("bad").agg(F.count("*").alias("n")).collect()}
     ranked = known.withColumn("_draw", F.xxhash64(F.lit(trees.seed), "url"))
-    classes = [ranked.where(F.col("bad") == c).orderBy("_draw", "url").limit(trees.sample) for c in (0, 1)]
-    sample = classes[0].union(classes[1]).withColumn("label", F.col("bad").cast("double")).cache()
-    # Suffixes in a bounded sample are bounded too, so they can go to every task.
-    suffixes = F.broadcast(
-        sample.groupBy(F.col("suffix").alias("_suffix")).agg(
-            ((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_bad"), F.log1p(F.count("*")).alias("suffix_seen")
+    # Weights give both classes the shares that they have among all labelled URLs.
+    classes = [
+        ranked.where(F.col("bad") == c).orderBy("_draw", "url").limit(trees.sample)
+        .withColumn("_weight", F.lit(max(1.0, counts.get(c, 0) / trees.sample)))
+        for c in (0, 1)
+    ]
+    sample = with_features(classes[0].union(classes[1]), "url").withColumn("label", F.col("bad").cast("double")).cache()
+    suffixes = saved(
+        known.groupBy(F.substring_index("host", ".", -1).alias("_suffix")).agg(
+            ((F.sum("bad") + 1) / (F.count("*") + 2)).alias("suffix_bad"), F.log1p(F.count("*")).alias("suffix_seen")
         )
     )
 
@@ -112,11 +119,11 @@ def judged(urls: DataFrame, labelled: DataFrame, rules: dict[str, str], url_col:
 
     judged_ = with_parts(urls, url_col).withColumn("rule", rule_for(rules))
     columns = judged_.columns
-    if sample.select("label").distinct().count() < 2:
+    if len(counts) < 2:
         judged_ = judged_.withColumn("p_bad", F.lit(0.0))
     else:
         learner = GBTClassifier(
-            featuresCol="_features", labelCol="label", maxIter=trees.trees, maxDepth=trees.depth, seed=trees.seed, predictionCol="_said",
+            featuresCol="_features", labelCol="label", weightCol="_weight", maxIter=trees.trees, maxDepth=trees.depth, seed=trees.seed, predictionCol="_said",
         )
         model = learner.setProbabilityCol("_odds").setRawPredictionCol("_raw").fit(vectors(sample))
         judged_ = model.transform(vectors(with_features(judged_, url_col))).withColumn("p_bad", vector_to_array("_odds")[1])
