@@ -20,14 +20,12 @@ SYMBOLS = "#*$%&|<>"
 @dataclass(frozen=True)
 class Ratio:
     """``bins`` of the hashed words and pairs, the least mean log-ratio of a
-    kept document, the uses of a bin that are taken as expected and seen in
-    advance (so that rare bins say little), and the number of trusted texts
-    that are learned from."""
+    kept document, and the uses of a bin that are taken as expected and seen in
+    advance (so that rare bins say little)."""
 
     bins: int = 10_000
     least: float = -0.05
     prior: float = 10.0
-    trusted: int = 50_000
 
 
 def words_of(text: Column) -> Column:
@@ -88,8 +86,6 @@ def bin_weights(docs: DataFrame, trusted: DataFrame, text_col: str, id_col: str,
     """One row with ``weights``, the log-ratio of each bin: how much likelier
     trusted texts (ids in ``trusted``) use it than the corpus does."""
     ids = trusted.select(F.col(id_col).alias("_trusted")).where("_trusted is not null").distinct()
-    # Bounded by the parameter, so the ids can go to every task.
-    ids = F.broadcast(ids.orderBy(F.xxhash64("_trusted"), "_trusted").limit(ratio.trusted))
     known = docs.join(ids, F.col(id_col) == F.col("_trusted"), "left").select(
         F.col("_trusted").isNotNull().cast("int").alias("trusted"), words_of(F.col(text_col)).alias("words")
     )
