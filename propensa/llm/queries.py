@@ -11,8 +11,10 @@ from propensa.llm import (
     importance,
     line_quality,
     near_duplicates,
+    nearest_vectors,
     ngram_filter,
     page_text,
+    periodic_runs,
     repeated_passages,
     source_mix,
     url_filter,
@@ -105,3 +107,33 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = page_text.main_text(table(spark, tables_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 highest inner products for a twentieth of the vectors, among all."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest_vectors.top_scores(vectors, F.col("vec_id") % 20 == 0).withColumnRenamed("id", "vec_id")
+
+
+def _runs_more_often(best: Column, run: Column) -> Column:
+    """Whether a run holds more periods than the best one before it."""
+    return best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the one with most
+    periods, and digests of all runs and of the text without them."""
+    found = periodic_runs.periodic_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    nothing = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+    best = F.aggregate("runs", nothing, lambda best, r: F.when(_runs_more_often(best, r), r).otherwise(best))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
