@@ -92,15 +92,26 @@ def _grams(word: Column, shorter: int) -> Column:
     return F.array(*at(F.lit(0), half), *at(half, length - half))
 
 
+def _letter_set(word: Column) -> Column:
+    """The letters of a word as bits; one edit changes two of them at most."""
+
+    def bit(letter: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(letter) % 61)
+
+    return F.aggregate(F.split(word, ""), F.lit(0).cast("bigint"), lambda bits, letter: bits.bitwiseOR(bit(letter)))
+
+
 def near_pairs(counts: DataFrame) -> DataFrame:
     """(word, n, other, other_n) for all words of ``counts`` one edit apart,
     both ways round."""
     size = F.length("word")
-    chunks = counts.select("word", "n", size.alias("size"), F.explode(_chunks(F.col("word"))).alias("chunk"))
+    counts = saved(counts.select("word", "n", _letter_set(F.col("word")).alias("letters")))
+    chunks = counts.select("word", "n", "letters", size.alias("size"), F.explode(_chunks(F.col("word"))).alias("chunk"))
     grams = [
         counts.select(
             F.col("word").alias("other"),
             F.col("n").alias("other_n"),
+            F.col("letters").alias("other_letters"),
             (size - shorter).alias("size"),
             F.explode(F.array_distinct(_grams(F.col("word"), shorter))).alias("chunk"),
         )
@@ -109,7 +120,8 @@ def near_pairs(counts: DataFrame) -> DataFrame:
     met = chunks.join(grams[0].union(grams[1]), ["size", "chunk"])
     # Words of one length meet from both sides; one of them is enough.
     once = (F.length("other") > F.col("size")) | (F.col("word") < F.col("other"))
-    near = met.where(once & (F.levenshtein("word", "other", 1) == 1)).select("word", "n", "other", "other_n").distinct()
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2
+    near = met.where(alike & once & (F.levenshtein("word", "other", 1) == 1)).select("word", "n", "other", "other_n").distinct()
     return near.union(near.select("other", "other_n", "word", "n"))
 
 
