@@ -19,11 +19,13 @@ SYMBOLS = "#*$%&|<>"
 
 @dataclass(frozen=True)
 class Ratio:
-    """``bins`` of the hashed words and pairs, the least mean log-ratio of a
-    kept document, and the uses of a bin that are taken as expected and seen in
-    advance (so that rare bins say little)."""
+    """``bins`` of the hashed words and pairs, the most ``trusted`` texts that
+    are learned from, the least mean log-ratio of a kept document, and the uses
+    of a bin that are taken as expected and seen in advance (so that rare bins
+    say little)."""
 
     bins: int = 10_000
+    trusted: int = 100_000
     least: float = -0.05
     prior: float = 10.0
 
@@ -84,8 +86,13 @@ def bins_of(words: Column, bins: int) -> Column:
 
 def bin_weights(docs: DataFrame, trusted: DataFrame, text_col: str, id_col: str, ratio: Ratio) -> DataFrame:
     """One row with ``weights``, the log-ratio of each bin: how much likelier
-    trusted texts (ids in ``trusted``) use it than the corpus does."""
+    trusted texts (ids in ``trusted``) use it than the corpus does.
+
+    The corpus counts cover every text.  If there are more trusted ids than
+    ``ratio.trusted``, those with the smallest hashes are taken: few enough to
+    go to every task, so that no text is shuffled to find them."""
     ids = trusted.select(F.col(id_col).alias("_trusted")).where("_trusted is not null").distinct()
+    ids = F.broadcast(ids.orderBy(F.xxhash64("_trusted"), "_trusted").limit(ratio.trusted))
     known = docs.join(ids, F.col(id_col) == F.col("_trusted"), "left").select(
         F.col("_trusted").isNotNull().cast("int").alias("trusted"), words_of(F.col(text_col)).alias("words")
     )
