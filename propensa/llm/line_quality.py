@@ -40,7 +40,8 @@ class Training:
 class LineModel:
     """``weights`` (features of a line, its two neighbours, constant) for good
     against bad; ``follow`` is the gain when two neighbours share a label;
-    ``level`` and ``slope`` turn the share of good text into a probability."""
+    ``level`` and ``slope`` turn the share of good text into a probability;
+    ``empty`` is that of a text without lines."""
 
     mean: np.ndarray
     scale: np.ndarray
@@ -48,6 +49,7 @@ class LineModel:
     follow: float
     level: float = 0.0
     slope: float = 1.0
+    empty: float = 0.0
 
 
 def _kinds() -> np.ndarray:
@@ -76,17 +78,15 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     letters = np.bincount(line, weights=found.end - found.start, minlength=len(starts))
     text = np.searchsorted(at, found.start, side="right")
 
-    def seen_before(keys: np.ndarray, of: np.ndarray) -> np.ndarray:
+    def seen_before(keys: np.ndarray, of: np.ndarray, line: np.ndarray) -> np.ndarray:
         first = np.zeros(len(keys), bool)
         first[np.unique(words.mix(keys ^ words.mix(of.astype(np.uint64))), return_index=True)[1]] = True
-        return np.bincount(of_line(len(keys)), weights=~first, minlength=len(starts))
+        return np.bincount(line, weights=~first, minlength=len(starts))
 
-    def of_line(k: int) -> np.ndarray:
-        return line[:k]
-
-    again = seen_before(found.hashes, line)
+    again = seen_before(found.hashes, line, line)
     runs = words.sequences(found.hashes, 4)
-    run_again = seen_before(runs, text[: len(runs)]) if len(runs) else np.zeros(len(starts))
+    inside = np.flatnonzero(text[: len(runs)] == text[3:]) if len(runs) else np.zeros(0, np.int64)
+    run_again = seen_before(runs[inside], text[inside], line[inside])
     some = np.maximum(n, 1)
     features = np.stack(
         [*shares, np.minimum(letters / some, 30) / 10, again / some, run_again / some, np.log1p(n) / 5, (n == 0) * 1.0],
@@ -199,11 +199,12 @@ def shares(good: np.ndarray, length: np.ndarray, bounds: np.ndarray) -> np.ndarr
 
 
 def scores(texts: pa.Array, model: LineModel) -> np.ndarray:
-    """The probability that each text is good; 0 for null and empty texts."""
+    """The probability that each text is good; null and empty texts have that
+    of the labelled ones, or 0 if none are labelled."""
     features, length, bounds = line_features(texts)
     p, _, _ = marginals(_with_neighbours(features, bounds, model) @ model.weights, bounds, model.follow)
     out = 1 / (1 + np.exp(-(model.level + model.slope * _odds(shares(p, length, bounds)))))
-    return np.where(np.diff(bounds) > 0, out, 0.0)
+    return np.where(np.diff(bounds) > 0, out, model.empty)
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", training: Training | None = None) -> LineModel:
@@ -222,7 +223,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text"):
             x, length, bounds = line_features(batch.column("text"))
-            keep = [i for i in range(batch.num_rows) if 0 < bounds[i + 1] - bounds[i] <= training.lines]
+            keep = [i for i in range(batch.num_rows) if bounds[i + 1] - bounds[i] <= training.lines]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").cast(pa.string()).take(pa.array(keep, pa.int64())),
@@ -242,12 +243,17 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         .limit(training.documents)
         .toPandas()
     )
-    return fit(
-        [np.frombuffer(f).reshape(-1, len(LINE_FEATURES)) for f in rows["features"]],
-        [np.frombuffer(f) for f in rows["lengths"]],
-        rows["label"].to_numpy(dtype=np.float64),
+    empty = rows["lengths"].str.len() == 0
+    lined = rows[~empty]
+    model = fit(
+        [np.frombuffer(f).reshape(-1, len(LINE_FEATURES)) for f in lined["features"]],
+        [np.frombuffer(f) for f in lined["lengths"]],
+        lined["label"].to_numpy(dtype=np.float64),
         training,
     )
+    if empty.any():
+        model.empty = float((rows["label"][empty].sum() + 0.5) / (empty.sum() + 1))
+    return model
 
 
 def score(docs: DataFrame, model: LineModel, text_col: str = "text", name: str = "score", keep_text: bool = True) -> DataFrame:
