@@ -19,9 +19,11 @@ NOBODY = "unknown"
 
 
 def plain(text: Column) -> Column:
-    """The text without marks that would open or close a turn."""
+    """The text without marks that would open or close a turn.  Where taking
+    one out would join the parts of another, that one is broken by a space."""
     text = F.coalesce(text, F.lit(""))
-    return F.replace(F.replace(text, F.lit(OPEN), F.lit("")), F.lit(CLOSE), F.lit(""))
+    without = F.replace(F.replace(text, F.lit(OPEN), F.lit("")), F.lit(CLOSE), F.lit(""))
+    return F.replace(without, F.lit("<|"), F.lit("< |"))
 
 
 def views(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text") -> DataFrame:
@@ -47,7 +49,9 @@ def views(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", s
     rows = said.join(participants, F.col("conversation").eqNullSafe(F.col("of")))
     role = F.when(F.col("speaker") == SYSTEM, SYSTEM).when(F.col("speaker") == F.col("view"), "assistant").otherwise("user")
     name = F.when(F.col("role") == "user", F.coalesce("speaker", F.lit(NOBODY)))
-    head = F.concat(F.lit(OPEN), "role", F.coalesce(F.concat(F.lit(" name="), "name"), F.lit("")), F.lit("\n"))
+    one_line = F.regexp_replace(plain(F.col("name")), r"\s+", " ")
+    named = F.when(F.col("name").isNotNull(), F.concat(F.lit(" name="), one_line)).otherwise("")
+    head = F.concat(F.lit(OPEN), "role", named, F.lit("\n"))
     trained = F.col("role") == "assistant"
     end = F.length("head") + F.length("said") + len(CLOSE)
     return (

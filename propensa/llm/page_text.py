@@ -32,6 +32,8 @@ ASIDE_NAMES = re.compile(
     r"|menu|nav|navigation|navbar|breadcrumbs?|share|social|promo|related|newsletter|subscribe|popup|modal|footer|header)(?:$|[\s_-])",
     re.I,
 )
+# Layout classes such as "has-sidebar" name what is beside an element, not the element.
+LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S+", re.I)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 # Elements that stand in a line of text; all others begin and end a block.
 INLINE = {
@@ -39,13 +41,13 @@ INLINE = {
     "q", "ruby", "rt", "rp", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br", "img",
 }
 VOID = {"area", "base", "col", "embed", "hr", "input", "link", "meta", "param", "source", "track"}
+# Elements that hold the article, whatever their classes say.
+WHOLE = {"html", "body", "main"}
 # Elements that hold text, not other blocks: a new block ends them.
 TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "dt"}
 # Elements that are parts of an article, never all of it.
 PARTS = {"ul", "ol", "li", "dl", "dd", "table", "thead", "tbody", "tfoot", "tr", "td", "th", "pre", "blockquote", "figure", "figcaption"}
 MARKED = re.compile(r"(?:^|/)(?:article|main)(?:[./]|$)")
-# A block with so many letters outside links is never left out as a stray line.
-LONG = 40
 
 
 def blocks(html: str) -> Iterator[tuple[str, str, int]]:
@@ -92,7 +94,7 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
             if stack and stack[-1][0] in TEXT_BLOCKS:
                 stack.pop()
             names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(found[4])} if found[4] else {}
-            beside = tag in ASIDE_TAGS or any(ASIDE_NAMES.search(x) for x in names.values()) and tag not in ("html", "body")
+            beside = tag in ASIDE_TAGS or tag not in WHOLE and any(ASIDE_NAMES.search(LAYOUT.sub("", x)) for x in names.values())
             name = re.sub(r"\d+", "0", ".".join([tag, *sorted(names.get("class", "").split())]))
             stack.append((tag, name, beside or bool(stack) and stack[-1][2]))
     if not (stack and stack[-1][2]):
@@ -101,30 +103,27 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
 
 
 def best_container(found: list[tuple[str, str, int]]) -> tuple[str, float]:
-    """The path of the lowest container with all long blocks and 95% of the
-    text, and the letters in it; text in links counts against its block.  Where
-    most text is inside ``article`` or ``main``, the rest doesn't count."""
-    own: dict[str, tuple[int, int]] = {}
+    """The path of the lowest container with all text, and the letters in it;
+    text in links counts against its block, and blocks of little but links
+    don't count.  Where most text is inside ``article`` or ``main``, the rest
+    doesn't count."""
+    own: dict[str, int] = {}
     for path, text, links in found:
-        worth = max(len(text) - 2 * links, 0)
-        letters, long = own.get(path, (0, 0))
-        own[path] = letters + worth, long + (worth >= LONG)
-    marked = {path: x for path, x in own.items() if MARKED.search(path)}
-    if 2 * sum(x[0] for x in marked.values()) > sum(x[0] for x in own.values()):
+        own[path] = own.get(path, 0) + max(len(text) - 2 * links, 0)
+    marked = {path: letters for path, letters in own.items() if MARKED.search(path)}
+    if 2 * sum(marked.values()) > sum(own.values()):
         own = marked
-    held: dict[str, tuple[int, int]] = {"": (0, 0)}
-    for path, (letters, long) in own.items():
+    held: dict[str, int] = {"": 0}
+    for path, letters in own.items():
         names = path.split("/") if path else []
         whole = next((i for i, name in enumerate(names) if name.partition(".")[0] in PARTS), len(names))
         for depth in range(whole + 1):
             outer = "/".join(names[:depth])
-            before = held.get(outer, (0, 0))
-            held[outer] = before[0] + letters, before[1] + long
-    letters, long = held[""]
-    if not letters:
+            held[outer] = held.get(outer, 0) + letters
+    if not held[""]:
         return "", 0.0
-    best = max((path for path, x in held.items() if 100 * x[0] >= 95 * letters and x[1] == long), key=len)
-    return best, float(held[best][0])
+    best = max((path for path, letters in held.items() if letters == held[""]), key=len)
+    return best, float(held[best])
 
 
 def within(path: str, container: str) -> bool:
@@ -164,18 +163,15 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     Null and empty pages have an empty text and take no part in the vote;
     pages without a host vote together.  A column ``text`` is replaced."""
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), "://([^/?#]*)", 1)), F.lit(""))
-    source = pages.withColumn("_host", host)
-    votes = source.select(F.col("_host").alias("host"), F.col(html_col).alias("html")).mapInArrow(
-        _votes, "host string, path string, score double"
-    )
+    # The other columns travel as one, so that their names can't clash.
+    rest = [c for c in pages.columns if c not in (html_col, "text")]
+    source = pages.select(F.struct(*rest).alias("rest"), host.alias("host"), F.col(html_col).alias("html"))
+    votes = source.select("host", "html").mapInArrow(_votes, "host string, path string, score double")
     counted = votes.where("score > 0").groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("score").alias("score"))
     # Written out: Spark sends few hosts to every task, and splits a large host otherwise.
     winners = saved(
         counted.groupBy("host").agg(F.min(F.struct(-F.col("n"), -F.col("score"), "path")).alias("best")).select("host", "best.path")
     )
-    rest = [c for c in pages.columns if c not in (html_col, "text")]
-    packed = source.join(winners, F.col("_host") == F.col("host"), "left").select(
-        F.struct(*(source[c] for c in rest)).alias("rest"), source[html_col].alias("html"), winners["path"].alias("path")
-    )
+    packed = source.join(winners, "host", "left").select("rest", "html", "path")
     kind = packed.schema["rest"].dataType.simpleString()
     return packed.mapInArrow(_texts, f"rest {kind}, text string").select("rest.*", "text")
