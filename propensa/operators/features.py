@@ -150,9 +150,12 @@ def training_rows(
 ) -> DataFrame:
     """Feature rows over ``feature_days`` joined (within one aggregation) to
     the label over ``label_days``; users active in only one window drop out."""
-    summary = user_summary(facts, keys, feature_days, label_days)
+    return labelled(user_summary(facts, keys, feature_days, label_days), stamp if stamp is not None else F.col(keys[0]))
+
+
+def labelled(summary: DataFrame, stamp: Column) -> DataFrame:
+    """Feature columns and label of the users of a summary that have both."""
     summary = summary.where(F.col("profile").isNotNull() & F.col("label").isNotNull())
-    stamp = stamp if stamp is not None else F.col(keys[0])
     return summary.select(*feature_columns(summary, stamp), F.col("label").cast("bigint").alias("label"))
 
 

@@ -106,19 +106,15 @@ class Preparation:
         return [f"slot_{i:02d}" for i in range(self.width)]
 
     def statement(self) -> str:
-        """SQL of the saved preparation: one double column per slot."""
+        """SQL of the saved preparation: one double column per slot.  A user type
+        without a slot has 0 in all slots of user types."""
         exprs = []
         for name, mean, sd in zip(config.SCALED_FEATURES, self.means, self.sds):
             exprs.append(
                 "0.0D" if sd == 0 else f"(CAST({name} AS DOUBLE) - {_num(mean)}) / {_num(sd)}"
             )
-        cats = ", ".join(str(c) for c in self.categories)
-        checked = (
-            f"CASE WHEN user_type IN ({cats}) THEN user_type "
-            f"ELSE raise_error(concat('user_type code without a slot: ', CAST(user_type AS STRING))) END"
-        )
         for c in self.categories:
-            exprs.append(f"CASE WHEN {checked} = {c} THEN 1.0D ELSE 0.0D END")
+            exprs.append(f"CASE WHEN user_type = {c} THEN 1.0D ELSE 0.0D END")
         for name in config.PASSTHROUGH_FEATURES:
             exprs.append(f"CAST({name} AS DOUBLE)")
         cols = ", ".join(f"{e} AS {n}" for e, n in zip(exprs, self.slot_names()))
@@ -128,26 +124,17 @@ class Preparation:
         return SQLTransformer(statement=self.statement())
 
 
-def fit(rows: DataFrame, category_rows: DataFrame | None = None) -> Preparation:
+def fit(rows: DataFrame) -> Preparation:
     """Means and population deviations of the scaled counts and the sorted
-    distinct user-type codes, in one aggregation.
-
-    ``category_rows`` (default ``rows``) supplies the codes; training passes
-    the whole training set so that its own holdout never meets a code
-    without a slot, while the scaling statistics come from training rows.
-    """
+    distinct user-type codes, in one aggregation."""
     aggs = []
     for name in config.SCALED_FEATURES:
         aggs += [F.avg(F.col(name).cast("double")), F.stddev_pop(F.col(name).cast("double"))]
-    codes = F.array_sort(F.collect_set(config.CATEGORICAL_FEATURE))
-    if category_rows is None:
-        aggs.append(codes)
-    row = rows.agg(*aggs).first()
+    row = rows.agg(*aggs, F.array_sort(F.collect_set(config.CATEGORICAL_FEATURE))).first()
     n = len(config.SCALED_FEATURES)
     means = tuple(float(row[2 * i] or 0.0) for i in range(n))
     sds = tuple(float(row[2 * i + 1] or 0.0) for i in range(n))
-    found = row[2 * n] if category_rows is None else category_rows.agg(codes).first()[0]
-    return Preparation(means, sds, tuple(int(c) for c in (found or [])))
+    return Preparation(means, sds, tuple(int(c) for c in row[2 * n]))
 
 
 def from_frame(slots: DataFrame) -> Preparation:

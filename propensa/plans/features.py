@@ -11,7 +11,8 @@ from propensa import config
 from propensa.config import SAMPLE, as_date
 from propensa.functions import dates
 from propensa.operators import features as feat
-from propensa.sources import sessions, tables
+from propensa.operators import user_days
+from propensa.sources import day_store, sessions, store, tables
 from propensa.sources.sessions import CLEAN_SESSIONS_SQL
 
 
@@ -61,6 +62,35 @@ def training_set(
     )
 
 
+def refreshed_scoring_features(
+    spark: SparkSession, tables_dir: str, week: dt.date | str = SAMPLE.week, target: store.Store | None = None
+) -> DataFrame:
+    """The rows of :func:`scoring_features` from stored daily user states.
+
+    Only days with new or corrected sessions are read; the others were
+    summarised by an earlier run."""
+    week = as_date(week)
+    target = target or store.run_store(spark, tables_dir, "refreshed_scoring_features")
+    start, end = _scoring_window(week)
+    day_store.refresh(spark, tables_dir, target.user_days_path, start, end)
+    summary = user_days.merged(day_store.read(spark, target.user_days_path, start, end))
+    return summary.select(*feat.feature_columns(summary, F.lit(week)))
+
+
+def refreshed_training_set(
+    spark: SparkSession, tables_dir: str, training_date: dt.date | str = SAMPLE.training_date, target: store.Store | None = None
+) -> DataFrame:
+    """The rows of :func:`training_set` from stored daily user states."""
+    anchor = as_date(training_date)
+    target = target or store.run_store(spark, tables_dir, "refreshed_training_set")
+    f_start, f_end = config.TRAINING_FEATURE_WINDOW.bounds(anchor)
+    l_start, l_end = config.TRAINING_LABEL_WINDOW.bounds(anchor)
+    day_store.refresh(spark, tables_dir, target.user_days_path, f_start, l_end)
+    states = day_store.read(spark, target.user_days_path, f_start, l_end)
+    summary = user_days.merged(states, F.col("date") <= F.lit(f_end), F.col("date") >= F.lit(l_start))
+    return feat.labelled(summary, F.lit(anchor))
+
+
 def weekly_outcomes(spark: SparkSession, tables_dir: str, week: dt.date | str = SAMPLE.week) -> DataFrame:
     """Per identified user active in W-7..W-1, whether they converted."""
     start, end = config.OUTCOME_WINDOW.bounds(as_date(week))

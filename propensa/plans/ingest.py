@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from propensa import config
 from propensa.config import SAMPLE, as_date
 from propensa.functions import portfolio as pf
-from propensa.sources import sessions
+from propensa.sources import session_table, sessions, store
 from propensa.sources.sessions import CLEAN_SESSIONS_SQL
 
 
@@ -26,6 +26,24 @@ def scan_sessions(spark: SparkSession, tables_dir: str, week: dt.date | str = SA
     ).select("session_id", "date", "user_id", "n_hits")
 
 
+def stored_sessions(
+    spark: SparkSession,
+    tables_dir: str,
+    week: dt.date | str = SAMPLE.week,
+    target: store.Store | None = None,
+    buckets: int = session_table.BUCKETS,
+) -> DataFrame:
+    """The rows of :func:`scan_sessions` from sessions stored in buckets, where
+    the latest copies are found without a shuffle.  New session files are
+    added to the buckets first."""
+    target = target or store.run_store(spark, tables_dir, "stored_sessions")
+    delivered = session_table.load(spark, tables_dir, target.sessions_path, buckets)
+    clean = sessions.cleaned(
+        sessions.between(delivered, *_window(week)), user_id=sessions.user_id(), n_hits=sessions.n_hits()
+    )
+    return clean.select("session_id", "date", "user_id", "n_hits")
+
+
 def session_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dimensions the jobs use, flattened, one row per clean session."""
     return sessions.clean(

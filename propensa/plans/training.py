@@ -1,9 +1,7 @@
 """Monthly training and weekly scoring with the stored models.
 
-Training: training set for D -> seeded stratified 80/20 split -> preparation
-fitted on the training rows (user-type categories from the whole training
-set) -> undersampling to 0.4 -> SMOTE -> forest ->
-model saved under its name -> holdout metrics -> registry row appended (only
+Training: training set for D -> preparation fitted on all of it -> seeded
+stratified 80/20 split -> undersampling to 0.4 -> SMOTE -> forest -> model saved under its name -> holdout metrics -> registry row appended (only
 after the model is saved, so a registry row always points to a complete
 model).  Intermediate tables are checkpointed to the shared checkpoint
 folder, which cuts the lineage so a lost executor recomputes from there.
@@ -38,7 +36,7 @@ class Prepared:
 
     anchor: dt.date
     split: DataFrame  # training set + split column
-    prep: preprocess.Preparation  # fitted on the training rows
+    prep: preprocess.Preparation  # fitted on the whole training set
     balanced: DataFrame  # user_id, label, features, synthetic
 
 
@@ -58,21 +56,20 @@ def prepare(spark: SparkSession, tables_dir: str, anchor: dt.date) -> Prepared:
 
 
 def balance(assembled: DataFrame, units: list[float]) -> DataFrame:
-    """Fewer negative rows, then synthetic positive ones, from (user_id, label, features)."""
+    """Fewer negative rows, then synthetic positive ones, from (user_id, label,
+    features); of more than ``FOREST_ROWS`` rows, a draw with the same shares."""
+    bounded = sampling.bounded(assembled, "label", "user_id", config.FOREST_ROWS, config.SPLIT_SEED)
     reduced = lineage.cut(
-        sampling.undersample(assembled, "label", "user_id", config.UNDERSAMPLE_RATIO, config.SPLIT_SEED)
+        sampling.undersample(bounded, "label", "user_id", config.UNDERSAMPLE_RATIO, config.SPLIT_SEED)
     )
     return lineage.cut(smote.smote(reduced, config.SMOTE_NEIGHBORS, config.SPLIT_SEED, units))
 
 
-def prepare_rows(rows: DataFrame, anchor: dt.date, category_rows: DataFrame | None = None) -> Prepared:
-    """Split, fit the preparation on the training part and balance it.  User
-    types get their slots from ``category_rows``, by default all of ``rows``."""
+def prepare_rows(rows: DataFrame, anchor: dt.date) -> Prepared:
+    """Fit the preparation on all rows, split them and balance the training part."""
     split = split_rows(rows)
-    train_rows = split.where(F.col("split") == "train")
-    prep = preprocess.fit(train_rows, category_rows=split if category_rows is None else category_rows)
-    forest_rows = sampling.bounded(train_rows, "label", "user_id", config.FOREST_ROWS, config.SPLIT_SEED)
-    balanced = balance(prep.transform(forest_rows, "user_id", "label"), prep.units())
+    prep = preprocess.fit(split)
+    balanced = balance(prep.transform(split.where(F.col("split") == "train"), "user_id", "label"), prep.units())
     return Prepared(anchor, split, prep, balanced)
 
 
@@ -300,12 +297,16 @@ def predict_proba(
 def score_users(
     spark: SparkSession, tables_dir: str, week=SAMPLE.week, target: store.Store | None = None
 ) -> DataFrame:
-    """Weekly scoring merged into the stored predictions as a new snapshot."""
+    """Weekly scoring merged into the stored predictions as a new snapshot.
+
+    The features come from stored daily user states, so that a run reads only
+    the days with new or corrected sessions."""
     week = as_date(week)
     target = target or store.run_store(spark, tables_dir, "score_users")
     name, trained = chosen_model(spark, target, week)
     model = ensure_model(spark, tables_dir, target, name, trained)
-    scores = forest.probability(model, feature_jobs.scoring_features(spark, tables_dir, week), "user_id").select(
+    batch = feature_jobs.refreshed_scoring_features(spark, tables_dir, week, target)
+    scores = forest.probability(model, batch, "user_id").select(
         "user_id", "proba", F.lit(name).alias("model"), F.lit(week.isoformat()).alias("predicted_week")
     )
     _, snapshot = prediction_jobs.merge_scores(spark, target, scores)

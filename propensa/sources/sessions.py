@@ -14,6 +14,7 @@ higher-order functions, no explode) *before* the dedupe, so the shuffle on
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,14 +38,24 @@ def raw(
     tables_dir: str,
     start: dt.date | None = None,
     end: dt.date | None = None,
+    days: Collection[dt.date] | None = None,
 ) -> DataFrame:
-    """Delivered session rows whose day lies in ``[start, end]``.
+    """Delivered session rows whose day lies in ``[start, end]`` and, if given,
+    is one of ``days``.
 
     The bound is applied to the ``yyyyMMdd`` text so that it reaches the
     Parquet scan (or prunes ``date`` partitions), then re-checked on the parsed
     day.  ``day`` is added as a DATE column.
     """
-    df = tables.sessions(spark, tables_dir)
+    return between(tables.sessions(spark, tables_dir), start, end, days)
+
+
+def between(
+    df: DataFrame, start: dt.date | None = None, end: dt.date | None = None, days: Collection[dt.date] | None = None
+) -> DataFrame:
+    """Delivered sessions of a range of days, with ``day`` (see :func:`raw`)."""
+    if days is not None:
+        df = df.where(F.col("date").isin([dates.shard_text(d) for d in days]))
     if start is not None:
         df = df.where(F.col("date") >= F.lit(dates.shard_text(start)))
     if end is not None:
@@ -182,11 +193,17 @@ def clean(
     tables_dir: str,
     start: dt.date | None = None,
     end: dt.date | None = None,
+    days: Collection[dt.date] | None = None,
     **columns: Column,
 ) -> DataFrame:
-    """One row per clean session in ``[start, end]`` with ``session_id``,
+    """One row per clean session of the days that :func:`raw` takes, with ``session_id``,
     ``date`` and the requested row-local ``columns``."""
-    projected = raw(spark, tables_dir, start, end).select(
+    return cleaned(raw(spark, tables_dir, start, end, days), **columns)
+
+
+def cleaned(delivered: DataFrame, **columns: Column) -> DataFrame:
+    """The clean sessions among delivered rows with ``day``."""
+    projected = delivered.select(
         "session_id",
         "exportedAt",
         F.col("day").alias("date"),
@@ -197,7 +214,11 @@ def clean(
 
 
 def activity_facts(
-    spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    days: Collection[dt.date] | None = None,
 ) -> DataFrame:
     """Clean sessions reduced to what the feature and label jobs aggregate."""
     return clean(
@@ -205,6 +226,7 @@ def activity_facts(
         tables_dir,
         start,
         end,
+        days,
         user_id=user_id(),
         user_type=user_type(),
         investor=investor(),

@@ -100,8 +100,9 @@ class Store:
 
     ``root`` is writable; ``seed_dir`` optionally holds the tables the store
     started from (``predictions``, ``model_registry``) and is only read.
-    ``models_root`` and ``evaluations_root`` may point elsewhere, so that
-    several stores share trained models or one evaluation log.  With
+    ``models_root``, ``evaluations_root``, ``user_days_root`` and
+    ``sessions_root`` may point elsewhere, so that several stores share trained
+    models, one evaluation log, the daily user states or the session table.  With
     ``train_missing`` a registered model without files is trained when it is
     needed; otherwise that is an error.
     """
@@ -110,6 +111,8 @@ class Store:
     seed_dir: str | None = None
     models_root: str | None = None
     evaluations_root: str | None = None
+    user_days_root: str | None = None
+    sessions_root: str | None = None
     train_missing: bool = False
 
     # ------------------------------------------------------------ paths
@@ -143,6 +146,14 @@ class Store:
     def evaluations_path(self) -> str:
         return self.evaluations_root or f"{self.root}/evaluations"
 
+    @property
+    def user_days_path(self) -> str:
+        return self.user_days_root or f"{self.root}/user_days"
+
+    @property
+    def sessions_path(self) -> str:
+        return self.sessions_root or f"{self.root}/sessions"
+
     @property
     def predictions_path(self) -> str:
         return f"{self.root}/predictions"
@@ -249,11 +260,13 @@ def stream_folder(spark: SparkSession, name: str, source: str) -> str:
 def run_store(spark: SparkSession, tables_dir: str, job: str) -> Store:
     """A store for one run over ``tables_dir``, seeded from its tables.  Models
     are shared by all runs over the same state of the tables, the evaluation
-    log by all runs over the same folder."""
+    log, daily user states and session table by all runs over the same folder."""
     return Store(
         root=workspace(spark, f"runs/{job}"),
         seed_dir=tables_dir,
         models_root=workspace(spark, "models", version_key(spark, tables_dir)),
         evaluations_root=workspace(spark, "evaluations", digest(full_uri(spark, tables_dir))),
+        user_days_root=workspace(spark, "user_days", digest(full_uri(spark, tables_dir))),
+        sessions_root=workspace(spark, "sessions", digest(full_uri(spark, tables_dir))),
         train_missing=True,
     )

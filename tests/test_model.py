@@ -56,4 +56,13 @@ def test_planted_signal_and_reload(spark, planted, scratch):
 def test_preparation_is_fitted_on_all_training_rows(planted, monkeypatch):
     monkeypatch.setattr(config, "FOREST_ROWS", 400)
     run = training.prepare_rows(planted, dt.date(2024, 6, 3))
-    assert run.prep == preprocess.fit(run.split.where("split = 'train'"), category_rows=run.split)
+    whole = preprocess.fit(planted)
+    assert run.prep.categories == whole.categories
+    assert run.prep.means == pytest.approx(whole.means) and run.prep.sds == pytest.approx(whole.sds)
+
+
+def test_users_of_unseen_types_are_scored(spark, planted):
+    run = training.prepare_rows(planted.where("user_type < 3"), dt.date(2024, 6, 3))
+    model = forest.assemble(run.prep, forest.fit(run.balanced, max_depth=5))
+    got = forest.probability(model, planted.where("user_type = 3"), "user_id")
+    assert got.where("proba between 0 and 1").count() == planted.where("user_type = 3").count() > 0

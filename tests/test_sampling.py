@@ -94,6 +94,19 @@ def test_neighbors_of_scaled_counts_and_flags(spark):
         assert [got[u, n + 1][1] for n in range(5)] == pytest.approx([d**0.5 for d, _ in order], abs=1e-6)
 
 
+def test_fewer_pairs_are_compared_as_vectors_grow(spark):
+    def share(n: int) -> float:
+        rows = spark.range(n).select(
+            F.array(*(F.randn(seed) for seed in range(3)), (F.col("id") % 2).cast("double")).alias("features"), F.lit(1).alias("c")
+        )
+        vectors = rows.withColumn("steps", F.col("features")).checkpoint()
+        gap = lambda a, b: sum((F.col(a)[i] - F.col(b)[i]) ** 2 for i in range(4))
+        return smote.compared(vectors, 5, 4, gap).count() / n**2
+
+    few, many = share(500), share(5000)
+    assert many < few / 3 and many < 0.1
+
+
 def test_synthetic_rows_lie_between_parents(spark):
     pos = [(f"p{i}", 1, [float(i), float(2 * i % 5)]) for i in range(6)]
     neg = [(f"n{i}", 0, [0.0, 0.0]) for i in range(20)]
