@@ -116,7 +116,8 @@ TEST_FRACTION = 0.2
 SPLIT_SEED = 42
 UNDERSAMPLE_RATIO = 0.4
 SMOTE_NEIGHBORS = 5
-# Labelled rows that a forest is fitted on at most; trees grow with them.
+# Rows that one group of trees is fitted on at most; with more, a forest has
+# several groups.
 FOREST_ROWS = 500_000
 FOREST_TREES = 100
 FOREST_MAX_DEPTH = 30  # the deepest tree MLlib builds

@@ -7,6 +7,9 @@ occur; :func:`latest` reduces it deterministically before any join on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +62,19 @@ def upsert(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def overlaid(table: DataFrame, layers: Sequence[DataFrame]) -> DataFrame:
+    """The score table with later scores laid over it, oldest first; each part
+    is unique on user_id.
+
+    The same rule as :func:`upsert`, for any number of merges at once: per
+    column the newest value that is not NULL wins."""
+    if not layers:
+        return table
+    parts = [part.select(*COLUMNS, F.lit(n).alias("_layer")) for n, part in enumerate([table, *layers])]
+    newest = [F.max(F.when(F.col(c).isNotNull(), F.struct("_layer", c)))[c].alias(c) for c in COLUMNS[1:]]
+    return reduce(DataFrame.unionByName, parts).groupBy("user_id").agg(*newest)
+
+
 def lookup(requests: DataFrame, current: DataFrame, *keep: str) -> DataFrame:
     """Answer each request (unique request_id) from the current scores.
 

@@ -165,21 +165,23 @@ def evaluate_week(
     tables_dir: str,
     week: dt.date | str = SAMPLE.week,
     target: store.Store | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Weekly evaluation of the stored scores, appended to the evaluation log.
 
-    Each run's rows carry the evaluated week and a run id; the job returns
-    this run's rows read back from the log, exactly as stored.
+    The scores are those from before ``week`` was scored, so an evaluation can
+    be repeated later.  Each run's rows carry the evaluated week and a run id;
+    the job returns this run's rows read back from the log, exactly as stored.
+    A retry with the same ``run_id`` logs nothing more.
     """
     week = as_date(week)
     target = target or store.run_store(spark, tables_dir, "evaluate_week")
-    run_id = uuid.uuid4().hex
-    rows = evaluate(spark, tables_dir, target.predictions(spark), week).withColumns(
+    run_id = run_id or uuid.uuid4().hex
+    rows = evaluate(spark, tables_dir, target.predictions(spark, before=week), week).withColumns(
         {"evaluated_week": F.lit(week), "run_id": F.lit(run_id), "logged_at": F.current_timestamp()}
     )
-    target.append_evaluations(rows)
-    logged = spark.read.parquet(target.evaluations_path)
-    return logged.where(F.col("run_id") == F.lit(run_id)).select(*EVALUATION_COLUMNS)
+    target.append_evaluations(rows, run_id)
+    return target.evaluations(spark, run_id).select(*EVALUATION_COLUMNS)
 
 
 def score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,19 +206,20 @@ def evaluation_log(spark: SparkSession, tables_dir: str, week: dt.date | str = S
     """Evaluate ``week`` and return the whole evaluation log, one row per model
     and predicted week.
 
-    Rows that this library logged win over those of the ``model_evaluation``
-    table; among each, the latest counts.  Logged values are never worked out
+    This run's rows win; otherwise the row logged last does, be it from the
+    ``model_evaluation`` table or from an earlier run.  Logged values are never worked out
     again, as the scores behind them have been replaced."""
     target = target or store.run_store(spark, tables_dir, "evaluation_log")
-    evaluate_week(spark, tables_dir, week, target).count()
+    run_id = uuid.uuid4().hex
+    evaluate_week(spark, tables_dir, week, target, run_id)
     metrics = ["f1_score", "precision", "recall", "roc_auc", "tn", "fp", "fn", "tp"]
     earlier = spark.read.parquet(tables.table_path(tables_dir, "model_evaluation")).select(
         F.lit(0).alias("own"), F.col("logged_at").cast("timestamp").alias("logged_at"), F.col("file_name_in_bucket").alias("model"),
         "predicted_week", *(F.col("roc_acu").alias(m) if m == "roc_auc" else F.col(m) for m in metrics),
     )
-    own = spark.read.option("mergeSchema", True).parquet(target.evaluations_path)
+    own = target.evaluations(spark)
     logged = earlier.unionByName(
-        own.select(F.lit(1).alias("own"), "logged_at", "model", F.col("predicted_week").cast("date").alias("predicted_week"), *metrics)
+        own.select((F.col("run_id") == run_id).cast("int").alias("own"), "logged_at", "model", F.col("predicted_week").cast("date").alias("predicted_week"), *metrics)
     )
     return (
         logged.groupBy("model", "predicted_week")

@@ -103,12 +103,11 @@ def stand_in_scores(spark: SparkSession, tables_dir: str, week: dt.date, model:
     )
 
 
-def merge_scores(spark: SparkSession, target: store.Store, new: DataFrame) -> tuple[int, DataFrame]:
-    """Merge ``new`` scores into the store's current table and write the
-    result as the next snapshot; returns (version, snapshot)."""
-    merged = preds.upsert(preds.latest(target.predictions(spark)).drop("copies"), new)
-    version = target.write_snapshot(spark, merged)
-    return version, spark.read.schema(tables.PREDICTIONS).parquet(target.snapshot_path(version))
+def merge_scores(spark: SparkSession, target: store.Store, new: DataFrame, week: dt.date) -> tuple[int, DataFrame]:
+    """Add the new scores of ``week`` to the store's score table; returns the
+    version written and the merged table."""
+    version = target.write_scores(spark, new, week)
+    return version, target.predictions(spark)
 
 
 def upsert_predictions(
@@ -119,14 +118,14 @@ def upsert_predictions(
 ) -> DataFrame:
     """Merge the week's stand-in scores into the stored predictions.
 
-    The model is the one a run anchored on ``week`` would use; the result is
-    written as a new snapshot and read back from it.
+    The model is the one a run anchored on ``week`` would use; only the new
+    scores are written, and the merged table is read back.
     """
     week = as_date(week)
     target = target or store.run_store(spark, tables_dir, "upsert_predictions")
     chosen = reg.model_for(target.registry(spark), week)
     model = chosen[0] if chosen else None
-    _, snapshot = merge_scores(spark, target, stand_in_scores(spark, tables_dir, week, model))
+    _, snapshot = merge_scores(spark, target, stand_in_scores(spark, tables_dir, week, model), week)
     return snapshot
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from propensa import config
 from propensa.config import SAMPLE, as_date
-from propensa.operators import forest, lineage, preprocess, sampling, smote
+from propensa.operators import explanation, forest, lineage, preprocess, sampling, smote
 from propensa.operators import registry as reg
 from propensa.plans import evaluation
 from propensa.plans import features as feature_jobs
@@ -37,7 +37,7 @@ class Prepared:
     anchor: dt.date
     split: DataFrame  # training set + split column
     prep: preprocess.Preparation  # fitted on the whole training set
-    balanced: DataFrame  # user_id, label, features, synthetic
+    balanced: list[DataFrame]  # user_id, label, features, synthetic; one for each group of trees
 
 
 def split_rows(rows: DataFrame) -> DataFrame:
@@ -55,14 +55,19 @@ def prepare(spark: SparkSession, tables_dir: str, anchor: dt.date) -> Prepared:
     return prepare_rows(feature_jobs.training_set(spark, tables_dir, anchor), anchor)
 
 
-def balance(assembled: DataFrame, units: list[float]) -> DataFrame:
+def balance(assembled: DataFrame, units: list[float]) -> list[DataFrame]:
     """Fewer negative rows, then synthetic positive ones, from (user_id, label,
-    features); of more than ``FOREST_ROWS`` rows, a draw with the same shares."""
-    bounded = sampling.bounded(assembled, "label", "user_id", config.FOREST_ROWS, config.SPLIT_SEED)
+    features).  More than ``FOREST_ROWS`` rows are dealt to several parts that
+    share each label evenly, for a group of trees each."""
     reduced = lineage.cut(
-        sampling.undersample(bounded, "label", "user_id", config.UNDERSAMPLE_RATIO, config.SPLIT_SEED)
+        sampling.undersample(assembled, "label", "user_id", config.UNDERSAMPLE_RATIO, config.SPLIT_SEED)
     )
-    return lineage.cut(smote.smote(reduced, config.SMOTE_NEIGHBORS, config.SPLIT_SEED, units))
+    parts = [reduced]
+    if (groups := math.ceil(reduced.count() / config.FOREST_ROWS)) > 1:
+        dealt = sampling.ranked(reduced, "label", "user_id", config.SPLIT_SEED, "group")
+        dealt = lineage.cut(dealt.withColumn("group", F.col("_rank") % groups).drop("_draw", "_rank"))
+        parts = [dealt.where(F.col("group") == g).drop("group") for g in range(groups)]
+    return [lineage.cut(smote.smote(part, config.SMOTE_NEIGHBORS, config.SPLIT_SEED, units)) for part in parts]
 
 
 def prepare_rows(rows: DataFrame, anchor: dt.date) -> Prepared:
@@ -105,10 +110,11 @@ def train(
     target: store.Store,
     name: str | None = None,
     register: bool = True,
+    run_id: str | None = None,
 ) -> DataFrame:
     """One training run; returns its registry row."""
     return train_rows(
-        spark, feature_jobs.training_set(spark, tables_dir, anchor), anchor, target, name, register
+        spark, feature_jobs.training_set(spark, tables_dir, anchor), anchor, target, name, register, run_id
     )
 
 
@@ -119,12 +125,13 @@ def train_rows(
     target: store.Store,
     name: str | None = None,
     register: bool = True,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Train on a training-set DataFrame: fit, save, measure, register."""
+    """Train on a training-set DataFrame: fit, save, measure, register.  A retry
+    with the same ``run_id`` registers no second row."""
     name = name or config.model_name(anchor)
     run = prepare_rows(rows, anchor)
-    fitted = forest.fit(run.balanced)
-    model = forest.assemble(run.prep, fitted)
+    model = forest.assemble(run.prep, forest.fit_groups(run.balanced))
     path = target.new_model_path(name)
     forest.save(model, path)
     run.prep.to_frame(spark).write.parquet(target.preparation_path(path))
@@ -134,7 +141,7 @@ def train_rows(
         tables.REGISTRY,
     )
     if register:
-        target.append_registry(row)
+        target.append_registry(row, run_id)
     return row.select(
         F.to_date("training_date").alias("training_date"),
         F.col("file_name_in_bucket").alias("model"),
@@ -155,6 +162,13 @@ def ensure_model(spark: SparkSession, tables_dir: str, target: store.Store, name
     return forest.load(target.model_path(spark, name))
 
 
+def enough_to_train(rows: DataFrame) -> bool:
+    """Whether the training part of ``rows`` will have two rows of either label."""
+    counts = sampling.class_counts(rows, "label")
+    test = sampling.stratified_quota(counts, config.TEST_FRACTION)
+    return all(counts.get(c, 0) - test.get(c, 0) >= 2 for c in (0, 1))
+
+
 def chosen_model(spark: SparkSession, target: store.Store, week: dt.date) -> tuple[str, dt.date]:
     chosen = reg.model_for(target.registry(spark), week)
     if chosen is None:
@@ -253,15 +267,19 @@ def fit_forest(spark: SparkSession, tables_dir: str, training_date=SAMPLE.traini
     """Fit the forest on the balanced training rows of D; returns the
     importance of every model input slot."""
     run = prepare(spark, tables_dir, as_date(training_date))
-    return forest.importances(forest.fit(run.balanced), run.prep, spark)
+    return forest.importances(forest.fit_groups(run.balanced), run.prep, spark)
 
 
 def train_model(
-    spark: SparkSession, tables_dir: str, training_date=SAMPLE.training_date, target: store.Store | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    training_date=SAMPLE.training_date,
+    target: store.Store | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Monthly training run; returns the registry row it appended."""
     target = target or store.run_store(spark, tables_dir, "train_model")
-    return train(spark, tables_dir, as_date(training_date), target)
+    return train(spark, tables_dir, as_date(training_date), target, run_id=run_id)
 
 
 def predict_class(
@@ -294,6 +312,25 @@ def predict_proba(
     return forest.probability(model, feature_jobs.scoring_features(spark, tables_dir, week), "user_id")
 
 
+def explain_scores(
+    spark: SparkSession, tables_dir: str, week=SAMPLE.week, target: store.Store | None = None
+) -> DataFrame:
+    """The rows of :func:`predict_proba` with what each feature added to or took
+    from the probability."""
+    week = as_date(week)
+    target = target or store.run_store(spark, tables_dir, "explain_scores")
+    name, trained = chosen_model(spark, target, week)
+    model = ensure_model(spark, tables_dir, target, name, trained)
+    path = target.model_path(spark, name)
+    slots = [s[1] for s in preprocess.from_frame(spark.read.parquet(target.preparation_path(path))).slots()]
+    features = [c for c in slots if c != config.CATEGORICAL_FEATURE]
+    explained = explanation.explained(
+        model, explanation.saved_trees(spark, path), feature_jobs.scoring_features(spark, tables_dir, week), slots
+    )
+    kinds = [*features[: len(config.SCALED_FEATURES)], config.CATEGORICAL_FEATURE, *features[len(config.SCALED_FEATURES) :]]
+    return explained.select("user_id", "proba", "base", *kinds)
+
+
 def score_users(
     spark: SparkSession, tables_dir: str, week=SAMPLE.week, target: store.Store | None = None
 ) -> DataFrame:
@@ -309,7 +346,7 @@ def score_users(
     scores = forest.probability(model, batch, "user_id").select(
         "user_id", "proba", F.lit(name).alias("model"), F.lit(week.isoformat()).alias("predicted_week")
     )
-    _, snapshot = prediction_jobs.merge_scores(spark, target, scores)
+    _, snapshot = prediction_jobs.merge_scores(spark, target, scores, week)
     return snapshot
 
 

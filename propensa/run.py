@@ -5,6 +5,7 @@
     spark-submit -m propensa.run evaluate TABLES [--date YYYY-MM-DD]
     spark-submit -m propensa.run cycle    TABLES [--date YYYY-MM-DD]
     spark-submit -m propensa.run lookup   TABLES --out PATH
+    spark-submit -m propensa.run lookup   TABLES --user ID
 
 Training is anchored on today by default, scoring and evaluation on
 yesterday; the anchor is resolved once per run.  State (models, registry,
@@ -18,6 +19,7 @@ import argparse
 import datetime as dt
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from propensa.plans import cycles, evaluation, training
 from propensa.operators import predictions as preds
@@ -38,6 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--date", type=dt.date.fromisoformat)
     parser.add_argument("--store")
     parser.add_argument("--out")
+    parser.add_argument("--user", help="look up this user alone and print the stored row")
+    parser.add_argument("--run-id", help="a retry with the same id registers or logs nothing twice")
     parser.add_argument(
         "--train-missing", action="store_true", help="train registered models without files, as when a store starts from existing tables"
     )
@@ -48,13 +52,15 @@ def main(argv: list[str] | None = None) -> None:
     target = store.Store(root=root, seed_dir=args.tables, train_missing=args.train_missing)
     anchor = args.date or default_anchor(args.job)
     if args.job == "train":
-        training.train_model(spark, args.tables, anchor, target).show(truncate=False)
+        training.train_model(spark, args.tables, anchor, target, args.run_id).show(truncate=False)
     elif args.job == "score":
         training.score_users(spark, args.tables, anchor, target).count()
     elif args.job == "evaluate":
-        evaluation.evaluate_week(spark, args.tables, anchor, target).show(truncate=False)
+        evaluation.evaluate_week(spark, args.tables, anchor, target, args.run_id).show(truncate=False)
     elif args.job == "cycle":
         cycles.weekly_cycle(spark, args.tables, anchor, target).show(truncate=False)
+    elif args.user is not None:
+        preds.latest(target.predictions(spark).where(F.col("user_id") == args.user)).show(truncate=False)
     else:
         requests = preds.unique_requests(tables.lookup_requests(spark, args.tables))
         answers = preds.lookup(requests, preds.latest(target.predictions(spark)))

@@ -1,26 +1,34 @@
-"""Where the jobs keep their state: models, registry, evaluation log and
-versioned snapshots of the score table.
+"""Where the jobs keep their state: models, registry, evaluation log and the
+versions of the score table.
 
 Parquet has no in-place update, and overwriting a path that the same plan
-reads destroys it.  The score table is therefore a series of numbered
-snapshot folders; a snapshot counts only once Spark has written its
-``_SUCCESS`` marker, so a stopped write leaves the previous one current.
+reads destroys it.  The score table is therefore a series of numbered version
+folders: whole tables, and scores of one weekly run each, which are laid over
+the whole table before them when it is read.  A version counts only once Spark
+has written its ``_SUCCESS`` marker, so a stopped write leaves the table as it
+was.  Files are sorted by user and hold Bloom filters of their ids, so that the
+question for one user reads little.
 Paths go through the Hadoop FileSystem API, so the same code works on a
 local disk, HDFS or an object store.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import re
 import time
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from propensa.operators import predictions as preds
 from propensa.sources import tables
 
-SNAPSHOT_PREFIX = "v="
+VERSION = re.compile(r"v=(\d+)(?:-week-(\d{4}-\d\d-\d\d))?")
+# Weekly scores that are laid over a whole table before a new one is written.
+MOST_LAYERS = 8
 
 
 def _fs(spark: SparkSession, path: str):
@@ -84,7 +92,7 @@ def digest(text: str) -> str:
 
 # Version of the layout of stored state; a new version starts from fresh
 # folders instead of reading state written in an older layout.
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
 
 
 def workspace(spark: SparkSession, kind: str, key: str | None = None) -> str:
@@ -94,6 +102,33 @@ def workspace(spark: SparkSession, kind: str, key: str | None = None) -> str:
     return f"{shared_root(spark)}/propensa/{STATE_VERSION}/{kind}/{leaf}"
 
 
+@dataclass(frozen=True, order=True)
+class Version:
+    """One complete folder of the score table: the scores of a ``week``, or a
+    whole table."""
+
+    number: int
+    week: dt.date | None
+    path: str
+
+
+def append(spark: SparkSession, log: str, rows: DataFrame, run_id: str | None = None) -> str:
+    """Add the rows of one run to a log and return the run's id.
+
+    Rows of a run that is in the log already are not added again, so a retry
+    with the same id does no harm; nor does a write that was stopped."""
+    run_id = run_id or uuid.uuid4().hex
+    if latest_attempt(spark, f"{log}/run={run_id}") is None:
+        rows.write.parquet(new_attempt(f"{log}/run={run_id}"))
+    return run_id
+
+
+def logged(spark: SparkSession, log: str, run_id: str | None = None) -> list[str]:
+    """The folders of all runs in a log, or of one."""
+    runs = [n for n in list_dirs(spark, log) if n.startswith("run=") and run_id in (None, n[4:])]
+    return [path for n in runs if (path := latest_attempt(spark, f"{log}/{n}"))]
+
+
 @dataclass(frozen=True)
 class Store:
     """State of one deployment.
@@ -164,8 +199,8 @@ class Store:
         parts = []
         if self.seed_dir and exists(spark, tables.table_path(self.seed_dir, "model_registry")):
             parts.append(tables.registry(spark, self.seed_dir))
-        if exists(spark, f"{self.registry_path}/_SUCCESS"):
-            parts.append(spark.read.schema(tables.REGISTRY).parquet(self.registry_path))
+        if runs := logged(spark, self.registry_path):
+            parts.append(spark.read.schema(tables.REGISTRY).parquet(*runs))
         if not parts:
             return spark.createDataFrame([], tables.REGISTRY)
         out = parts[0]
@@ -173,49 +208,74 @@ class Store:
             out = out.unionByName(p)
         return out
 
-    def append_registry(self, rows: DataFrame) -> None:
-        rows.select(*tables.REGISTRY.fieldNames()).write.mode("append").parquet(self.registry_path)
+    def append_registry(self, rows: DataFrame, run_id: str | None = None) -> str:
+        return append(rows.sparkSession, self.registry_path, rows.select(*tables.REGISTRY.fieldNames()), run_id)
 
-    def append_evaluations(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.evaluations_path)
+    def append_evaluations(self, rows: DataFrame, run_id: str | None = None) -> str:
+        return append(rows.sparkSession, self.evaluations_path, rows, run_id)
+
+    def evaluations(self, spark: SparkSession, run_id: str | None = None) -> DataFrame:
+        """The logged evaluations of one run, or of all."""
+        return spark.read.option("mergeSchema", True).parquet(*logged(spark, self.evaluations_path, run_id))
 
     # ------------------------------------------------------------ scores
-    def snapshots(self, spark: SparkSession) -> list[int]:
-        done = []
+    def versions(self, spark: SparkSession) -> list[Version]:
+        """All complete versions of the score table, oldest first."""
+        found = []
         for name in list_dirs(spark, self.predictions_path):
-            if name.startswith(SNAPSHOT_PREFIX) and exists(
-                spark, f"{self.predictions_path}/{name}/_SUCCESS"
-            ):
-                done.append(int(name[len(SNAPSHOT_PREFIX):]))
-        return sorted(done)
-
-    def snapshot_path(self, version: int) -> str:
-        return f"{self.predictions_path}/{SNAPSHOT_PREFIX}{version:06d}"
-
-    def predictions(self, spark: SparkSession) -> DataFrame:
-        """The current score table: newest complete snapshot, else the seed
-        table, else empty."""
-        versions = self.snapshots(spark)
-        if versions:
-            return spark.read.schema(tables.PREDICTIONS).parquet(self.snapshot_path(versions[-1]))
-        if self.seed_dir and exists(spark, tables.table_path(self.seed_dir, "predictions")):
-            return tables.predictions(spark, self.seed_dir)
-        return spark.createDataFrame([], tables.PREDICTIONS)
+            path, parts = f"{self.predictions_path}/{name}", VERSION.fullmatch(name)
+            if parts and exists(spark, f"{path}/_SUCCESS"):
+                found.append(Version(int(parts[1]), dt.date.fromisoformat(parts[2]) if parts[2] else None, path))
+        return sorted(found, key=lambda v: v.number)
 
-    def write_snapshot(self, spark: SparkSession, table: DataFrame) -> int:
-        """Write ``table`` as the next snapshot and return its version.
+    def snapshots(self, spark: SparkSession) -> list[int]:
+        return [v.number for v in self.versions(spark)]
+
+    def predictions(self, spark: SparkSession, before: dt.date | None = None) -> DataFrame:
+        """The score table: the newest whole table (at first the seed table, or
+        none) with the weekly scores since.
+
+        With ``before``, the table as it was before that week was first scored."""
+        versions = self.versions(spark)
+        if before is not None:
+            scored = [v.number for v in versions if v.week is not None and v.week >= before]
+            versions = [v for v in versions if not scored or v.number < scored[0]]
+        whole = max((v for v in versions if v.week is None), key=lambda v: v.number, default=None)
+        layers = [v for v in versions if whole is None or v.number > whole.number]
+        if whole is not None:
+            table = spark.read.schema(tables.PREDICTIONS).parquet(whole.path)
+        elif self.seed_dir and exists(spark, tables.table_path(self.seed_dir, "predictions")):
+            table = tables.predictions(spark, self.seed_dir)
+            table = preds.latest(table).drop("copies") if layers else table
+        else:
+            table = spark.createDataFrame([], tables.PREDICTIONS)
+        return preds.overlaid(table, [spark.read.schema(tables.PREDICTIONS).parquet(v.path) for v in layers])
+
+    def _write(self, spark: SparkSession, table: DataFrame, suffix: str = "") -> int:
+        """Write the next version and return its number.
 
         It is numbered after every folder present, so a leftover folder of a
-        stopped write (no ``_SUCCESS``) is never reused or replaced.
-        """
-        present = [
-            int(n[len(SNAPSHOT_PREFIX):])
-            for n in list_dirs(spark, self.predictions_path)
-            if n.startswith(SNAPSHOT_PREFIX)
-        ]
-        version = max(present, default=0) + 1
-        table.select(*tables.PREDICTIONS.fieldNames()).write.parquet(self.snapshot_path(version))
-        return version
+        stopped write (no ``_SUCCESS``) is never reused or replaced."""
+        present = [int(m[1]) for n in list_dirs(spark, self.predictions_path) if (m := VERSION.fullmatch(n))]
+        number = max(present, default=0) + 1
+        rows = table.select(*tables.PREDICTIONS.fieldNames()).repartition("user_id").sortWithinPartitions("user_id")
+        rows.write.option("parquet.bloom.filter.enabled#user_id", "true").parquet(f"{self.predictions_path}/v={number:06d}{suffix}")
+        return number
+
+    def write_snapshot(self, spark: SparkSession, table: DataFrame) -> int:
+        """Write a whole score table as the next version."""
+        return self._write(spark, table)
+
+    def write_scores(self, spark: SparkSession, scores: DataFrame, week: dt.date) -> int:
+        """Write the scores of one weekly run, one row for each user, as the next
+        version.  Other users' rows are not touched; only after many such
+        versions is the whole table written anew."""
+        number = self._write(spark, scores, f"-week-{week.isoformat()}")
+        since = [v.week for v in self.versions(spark)]
+        since = since[max((i + 1 for i, w in enumerate(since) if w is None), default=0) :]
+        if len(since) > MOST_LAYERS:
+            self.write_snapshot(spark, self.predictions(spark))
+        return number
 
 
 def files(spark: SparkSession, pattern: str) -> set[str]:
@@ -243,12 +303,13 @@ def version_key(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     return digest("|".join([*sorted(files(spark, tables_dir)), *parts]))
 
 
-def stream_folder(spark: SparkSession, name: str, source: str) -> str:
-    """Where a stream over ``source`` keeps its progress and results.
+def stream_folder(spark: SparkSession, name: str, source: str, *parts: str) -> str:
+    """Where a stream over ``source`` keeps its progress and results; ``parts``
+    tell apart streams that would answer differently.
 
     A run carries on where the last one stopped if files were only added; if a
     file that was read has been replaced or removed, it starts afresh."""
-    base = workspace(spark, f"streams/{name}", digest(full_uri(spark, source)))
+    base = workspace(spark, f"streams/{name}", digest("|".join([full_uri(spark, source), *parts])))
     now = files(spark, source)
     folder = latest_attempt(spark, base, "files/_SUCCESS")
     if folder is None or not {r.file for r in spark.read.parquet(f"{folder}/files").collect()} <= now:

@@ -17,14 +17,15 @@ from propensa.sources import store, tables
 from propensa.streaming.activity import table_source
 
 
-def lookup_stream(spark: SparkSession, source: str, current: DataFrame, out: str | None = None) -> DataFrame:
+def lookup_stream(spark: SparkSession, source: str, current: DataFrame, out: str | None = None, version: str = "") -> DataFrame:
     """Answer requests arriving under ``source`` from ``current`` scores;
     returns every answer written so far.
 
     Repeated deliveries are dropped exactly: every request id seen stays in
     the stream's state.  The score table is reduced to one row for each user
-    once, before the first batch."""
-    base = out or store.stream_folder(spark, "lookups", source)
+    once, before the first batch.  ``version`` names its state: with another
+    one, all requests are answered anew."""
+    base = out or store.stream_folder(spark, "lookups", source, version)
     scores = store.new_attempt(f"{base}/scores")
     preds.latest(current).write.parquet(scores)
     requests = spark.readStream.schema(tables.LOOKUP_REQUESTS).parquet(source)
@@ -44,7 +45,10 @@ def lookup_stream(spark: SparkSession, source: str, current: DataFrame, out: str
 def stream_lookup_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup requests streamed from their table, answered from the stored scores."""
     return lookup_stream(
-        spark, table_source(tables_dir, "lookup_requests"), tables.predictions(spark, tables_dir)
+        spark,
+        table_source(tables_dir, "lookup_requests"),
+        tables.predictions(spark, tables_dir),
+        version=store.version_key(spark, tables.table_path(tables_dir, "predictions")),
     )
 
 

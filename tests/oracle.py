@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("ga_sessions", "predictions", "lookup_requests", "model_registry", "function_calls")
+TABLES = ("ga_sessions", "predictions", "lookup_requests", "model_registry", "score_history", "function_calls")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -3,7 +3,7 @@ the shared tables and on the small copy with nulls, repeats and odd keys."""
 
 import pytest
 
-from propensa.plans import evaluation, features, ingest, monitoring, predictions, registry
+from propensa.plans import evaluation, features, history, ingest, monitoring, predictions, registry
 from propensa.streaming import activity, lookups
 from tests import oracle
 
@@ -30,6 +30,7 @@ CASES = [
     (evaluation, "evaluate_all_weeks"),
     (evaluation, "model_drift"),
     (monitoring, "late_outcome_changes"),
+    (history, "audit_lookups"),
     (predictions, "latest_predictions"),
     (predictions, "top_scored_users"),
     (predictions, "lookup_probability"),

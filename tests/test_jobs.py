@@ -47,6 +47,24 @@ def test_evaluation_log_appends(spark, sf001, scratch):
     assert spark.read.parquet(target.evaluations_path).count() == 2 * len(first)
 
 
+def test_later_log_rows_win_but_for_this_run(spark, sf001, scratch):
+    from propensa.sources import tables
+
+    for name in ("ga_sessions", "predictions", "model_registry"):
+        spark.read.parquet(tables.table_path(sf001, name)).write.parquet(f"{scratch}/{name}.parquet")
+    target = store.Store(root=f"{scratch}/store", seed_dir=scratch)
+    run = evaluation.evaluate_week(spark, scratch, dt.date(2024, 6, 23), target).first()
+    now = evaluation.evaluate_week(spark, scratch, target=target).first()
+    later = dt.datetime.now() + dt.timedelta(days=2)
+    rows = [(r["model"], r["predicted_week"], later, 0.9, 0.9, 0.9, None, 1, 2, 3, 4) for r in (run, now)]
+    schema = ("file_name_in_bucket string, predicted_week date, logged_at timestamp_ntz, f1_score double, precision double, "
+              "recall double, roc_acu double, tn bigint, fp bigint, fn bigint, tp bigint")
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/model_evaluation.parquet")
+    got = {(r["model"], r["predicted_week"]): r["f1_score"] for r in evaluation.evaluation_log(spark, scratch, target=target).collect()}
+    assert got[run["model"], run["predicted_week"]] == 0.9
+    assert got[now["model"], now["predicted_week"]] == now["f1_score"]
+
+
 def test_replay_resumes(spark, sf001, scratch):
     weeks = cycles.REPLAY_WEEKS
     resumed = store.Store(root=f"{scratch}/resumed", seed_dir=sf001)
@@ -128,6 +146,8 @@ def test_weekly_cycle_evaluates_before_scoring(spark, sf001, scratch):
     logged = sorted(cycles.weekly_cycle(spark, sf001, target=target).collect())
     assert logged == before
     assert target.snapshots(spark) == [1]
+    # The scores of the week are stored now, but don't stand in the way of a repetition.
+    assert sorted(evaluation.evaluate_week(spark, sf001, target=target).collect()) == before
     table = target.predictions(spark)
     assert table.where("predicted_week = '2024-06-30'").count() == features.scoring_features(spark, sf001).count()
     assert table.groupBy("user_id").count().where("count > 1").count() == 0

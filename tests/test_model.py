@@ -3,12 +3,13 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from propensa import config
-from propensa.operators import forest, preprocess
-from propensa.plans import training
+from propensa.operators import explanation, forest, preprocess
+from propensa.plans import selection, training
 from propensa.sources import store
 
 
@@ -63,6 +64,35 @@ def test_preparation_is_fitted_on_all_training_rows(planted, monkeypatch):
 
 def test_users_of_unseen_types_are_scored(spark, planted):
     run = training.prepare_rows(planted.where("user_type < 3"), dt.date(2024, 6, 3))
-    model = forest.assemble(run.prep, forest.fit(run.balanced, max_depth=5))
+    model = forest.assemble(run.prep, forest.fit_groups(run.balanced, max_depth=5))
     got = forest.probability(model, planted.where("user_type = 3"), "user_id")
     assert got.where("proba between 0 and 1").count() == planted.where("user_type = 3").count() > 0
+
+
+def test_more_rows_than_one_fit_takes(spark, planted, scratch, monkeypatch):
+    monkeypatch.setattr(config, "FOREST_ROWS", 500)
+    run = training.prepare_rows(planted, dt.date(2024, 6, 3))
+    assert len(run.balanced) == 3
+    used = [{r["user_id"] for r in part.where("not synthetic").collect()} for part in run.balanced]
+    positives = run.split.where("split = 'train' and label = 1").count()
+    assert len(set().union(*used)) == sum(map(len, used)) == positives + int(positives / config.UNDERSAMPLE_RATIO)
+    model = forest.assemble(run.prep, forest.fit_groups(run.balanced, max_depth=8))
+    forest.save(model, f"{scratch}/model")
+    assert selection.area(forest.load(f"{scratch}/model"), run.split.where("split = 'test'")) > 0.95
+    trees = explanation.saved_trees(spark, f"{scratch}/model")
+    assert len(trees.roots) == 3 * 34
+    check_explanations(model, trees, planted, run.prep)
+
+
+def check_explanations(model, trees, rows, prep):
+    got = explanation.explained(model, trees, rows, [s[1] for s in prep.slots()]).toPandas()
+    credits = got.drop(columns=["user_id", "proba", "base"])
+    assert len(got) == rows.count() and len(credits.columns) == 15 and got["base"].nunique() == 1
+    assert (got["base"] + credits.sum(axis=1)).to_numpy() == pytest.approx(got["proba"].to_numpy())
+    # Only these two tell who converts.
+    assert credits.abs().mean().nlargest(2).index.sort_values().tolist() == ["inversor", "pf"]
+
+
+def test_credits_of_one_tree_by_hand():
+    trees = explanation.Trees(*(np.array(c) for c in ([0], [1, -1, 0, -1, -1], [0.5, 0, 2.0, 0, 0], [1, 0, 3, 0, 0], [2, 0, 4, 0, 0], [0.5, 0.1, 0.7, 0.2, 1.0])))
+    assert trees.credits(np.array([[9.0, 0.0], [2.0, 1.0], [3.0, 1.0]])) == pytest.approx(np.array([[0, -0.4], [-0.5, 0.2], [0.3, 0.2]]))

@@ -8,6 +8,7 @@ import pytest
 from propensa.operators import predictions as preds
 from propensa.operators import registry as reg
 from propensa.sources import store, tables
+from tests import builders
 
 SCHEMA = "user_id string, proba double, model string, predicted_week string"
 
@@ -111,3 +112,51 @@ def test_stand_in_number_of_any_length(spark):
     ids = ["  123 ", "", "12a", "9" * 60, "\t5", "10000438461", "123\n4"]
     got = [r["m"] for r in spark.createDataFrame([(i,) for i in ids], "u string").select(number_mod(F.col("u"), 101).alias("m")).collect()]
     assert got == [123 % 101, 0, 0, int("9" * 60) % 101, 0, 10000438461 % 101, 0]
+
+
+def scores(spark, rows):
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def test_weekly_scores_are_laid_over_the_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store, "MOST_LAYERS", 2)
+    builders.write_table(spark, scratch, "predictions", [("a", 0.1, "m0", "2024-03-03"), ("a", 0.2, "m0", "2024-3-4"), ("b", 0.3, "m0", "2024-03-04")], tables.PREDICTIONS)
+    target = store.Store(root=f"{scratch}/store", seed_dir=scratch)
+    table = preds.latest(tables.predictions(spark, scratch)).drop("copies")
+    weeks = [dt.date(2024, 3, 10) + dt.timedelta(days=7 * i) for i in range(5)]
+    states = []
+    for i, week in enumerate(weeks):
+        new = scores(spark, [("a", None if i == 1 else i / 10, f"m{i}", str(week)), (f"new{i}", 0.5, f"m{i}", str(week))])
+        states.append(sorted(map(tuple, table.collect())))
+        table = preds.upsert(table, new).checkpoint()
+        target.write_scores(spark, new, week)
+        assert sorted(map(tuple, target.predictions(spark).collect())) == sorted(map(tuple, table.collect()))
+    kinds = [v.week for v in target.versions(spark)]
+    assert kinds == [*weeks[:3], None, *weeks[3:]]
+    assert spark.read.parquet(target.versions(spark)[4].path).count() == 2
+    os.makedirs(f"{target.predictions_path}/v=000099-week-2024-05-05")  # a stopped write
+    for week, state in zip(weeks[1:], states[1:]):
+        assert sorted(map(tuple, target.predictions(spark, before=week).collect())) == state
+
+
+def test_one_user_is_found_without_reading_all(spark, scratch):
+    target = store.Store(root=scratch)
+    table = spark.range(40_000).selectExpr("cast(id * 7 as string) as user_id", "0.5D as proba", "'m' as model", "'2024-03-10' as predicted_week")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so small a table would be one file
+    target.write_snapshot(spark, table)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = len([f for f in os.listdir(f"{scratch}/predictions/v=000001") if f.endswith(".parquet")])
+    found = target.predictions(spark).where("user_id = '70007'")
+    plan = found._jdf.queryExecution().executedPlan()
+    assert found._jdf.collectAsList().size() == 1
+    read = plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+    assert files > 1 and 0 < read < 40_000 / 2
+
+
+def test_a_retried_append_adds_nothing(spark, scratch):
+    target = store.Store(root=scratch)
+    row = spark.createDataFrame([("2024-03-17", "m", 0.1, 0.1, 0.1, 0.1)], tables.REGISTRY)
+    os.makedirs(f"{target.registry_path}/run=first/attempt=0")  # a stopped write
+    for run in ("first", "first", "second"):
+        target.append_registry(row, run)
+    assert target.registry(spark).count() == 2

@@ -96,3 +96,11 @@ def test_replaced_file_starts_afresh(spark, scratch):
     _write_part(spark, source, "part1", [s(n, "2024-03-11", "u1", hits=["C/home"]) for n in (3, 4, 5)])
     got = {r["date"].day: r["sessions"] for r in activity.daily_activity(spark, f"{source}/*").collect()}
     assert got == {10: 1, 11: 3}
+
+
+def test_replaced_scores_change_the_streamed_answers(spark, scratch):
+    ts = dt.datetime(2024, 3, 18, 10)
+    builders.write_table(spark, scratch, "lookup_requests", [(1, ts, "a", "crm")], tables.LOOKUP_REQUESTS)
+    for proba in (0.1, 0.9):
+        builders.write_table(spark, scratch, "predictions", [("a", proba, "m", "2024-03-18")], tables.PREDICTIONS)
+        assert [r["proba"] for r in lookups.stream_lookup_probability(spark, scratch).collect()] == [proba]
