@@ -117,6 +117,14 @@ def visited(section: str) -> Column:
     return F.coalesce(F.exists(_hits(), lambda h: _section(h) == F.lit(section)), F.lit(False))
 
 
+def sections_before(category: str) -> Column:
+    """Section values in the order of the hits, up to the first success of
+    ``category``; of all hits if there is none."""
+    reached = F.array_position(F.transform(_hits(), lambda h: F.coalesce(_is_event(h, category), F.lit(False))), True)
+    hits = F.when(reached > 0, F.slice(_hits(), F.lit(1), (reached - 1).cast("int"))).otherwise(_hits())
+    return F.filter(F.transform(hits, _section), lambda s: s.isNotNull())
+
+
 def hit_records() -> Column:
     """Hits reduced to the fields the features read."""
     return F.transform(

@@ -137,3 +137,19 @@ def features_of(rows):
     from propensa.operators import features
 
     return sorted(tuple(r) for r in features.drop_incomplete(rows).collect())
+
+
+def test_daily_profiles_by_hand(spark, scratch):
+    s = builders.session
+    builders.write_sessions(spark, scratch, [
+        s(1, "2024-03-10", "u1", "MASIVO", "no", "bonos-ars", ["V/a"]),
+        s(2, "2024-03-10", "u1", "MASIVO", "no", "bonos-ars", ["T/b"]),
+        s(3, "2024-03-10", "u1", None, None, None, ["V/a"]),
+        s(4, "2024-03-11", "u1", "MASIVO", "no", "bonos-ars", ["V/a"]),
+        s(5, "2024-03-10", "u2", "MASIVO", "no", "", []),
+        s(6, "2024-03-10", None, "MASIVO", "no", "", ["V/a"]),
+        s(7, "2024-03-18", "u3", "MASIVO", "no", "", ["V/a"]),
+    ])
+    got = features.daily_profiles(spark, scratch, dt.date(2024, 3, 18)).collect()
+    assert len(got) == 3
+    assert {(r["date"].day, r["user_id"], r["portfolio"]) for r in got} == {(10, "u1", "bonos-ars"), (10, "u1", None), (11, "u1", "bonos-ars")}

@@ -60,3 +60,15 @@ def test_unfitted_preparation_round_trip(spark, scratch):
     direct = {r["user_id"]: r["features"] for r in prep.transform(df, "user_id").collect()}
     for r in fitted.transform(df).collect():
         assert [r[s] for s in prep.slot_names()] == pytest.approx(direct[r["user_id"]])
+
+
+def test_scoring_uses_the_stored_slots(spark, sf001, scratch):
+    from propensa.plans import training
+    from propensa.sources import store
+
+    target = store.Store(root=scratch, seed_dir=sf001)
+    stored = preprocess.Preparation((100.0, 0.0, 0.0), (1.0, 1.0, 1.0), (1, 2, 3))
+    path = store.new_attempt(target.preparations(config.model_name(config.SAMPLE.training_date)))
+    stored.to_frame(spark).write.parquet(path)
+    got = training.preprocess_scoring(spark, sf001, target=target).first()["features"]
+    assert got[0] == round(got[0]) <= -50 and got[1] == round(got[1]) >= 0
