@@ -1,7 +1,8 @@
 """Preparation of text corpora for training language models.
 
 Functions that run inside Spark tasks are shipped by value, so executors need
-Python, numpy and pyarrow but not this package.
+Python, numpy and pyarrow (and pyahocorasick for benchmark items) but not this
+package.
 """
 
 import sys

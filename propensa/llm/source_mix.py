@@ -10,6 +10,7 @@ probability that its cell needs.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -94,9 +95,12 @@ def cell_weights(cells: DataFrame, mix: Mix) -> DataFrame:
             off = F.abs(F.col("now") - target) / F.greatest(target, F.lit(1.0))
             cells = cells.withColumns({"weight": F.least(F.col("tokens").cast("double"), raked), "off": F.greatest("off", off)})
         cells = saved(cells.drop("now"))
-        if (cells.agg(F.max("off")).first()[0] or 0.0) <= mix.tolerance:
+        off = cells.agg(F.max("off")).first()[0] or 0.0
+        if off <= mix.tolerance:
             break
         cells = cells.drop("off")
+    else:
+        warnings.warn(f"the mix is {off:.1%} off a target after {mix.sweeps} sweeps: the targets contradict each other", stacklevel=2)
     return cells.select(*columns, "tokens", "weight")
 
 
