@@ -1,14 +1,16 @@
-"""Passages that repeat across or within documents, by a sparse suffix array.
+"""Passages that repeat across or within documents, found from sparse suffixes.
 
 1. Of all suffixes of all texts, only those that start at a minimiser are
    retained: the word whose following ``head`` words have the smallest hash
    among ``min_words - head + 1`` neighbouring starts.  Equal passages select
    equal starts, so every passage of ``min_words`` words holds at least one.
-2. The retained suffixes are sorted by their heads across the cluster; those
-   whose neighbour has the same head may belong to a repeated passage.
+2. The retained suffixes are counted by their heads; those whose head occurs
+   again may belong to a repeated passage.
 3. From each such suffix the match is extended to the left and to the right:
    every stretch of ``min_words`` words through its head is looked up among
-   all of them.  Stretches found more than once join up to the whole repeated
+   all of them.  Comparing a suffix only with its neighbours in sorted order
+   would not do: the suffix that agrees with it longest to the right need not
+   be the one that agrees with it to the left.  Stretches found more than once join up to the whole repeated
    passage.
 
 Only one row for each stretch and task is shuffled, so a passage held by a
@@ -153,7 +155,6 @@ def _later_copies(docs: DataFrame, id_col: str, text_col: str, config: Passages)
     source = docs.select(F.col(id_col).alias("id"), _row(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
     suffixes = saved(source.mapInArrow(_suffixes(config), f"id {id_type}, row bigint, head bigint, place int"))
-    # Sorted by head, a suffix has an equal neighbour when its head occurs twice.
     # Written out, so that a head in very many texts can be split in the join.
     shared = saved(suffixes.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head"))
     places = suffixes.join(shared, "head").groupBy("row").agg(F.collect_set("place").alias("places"))
