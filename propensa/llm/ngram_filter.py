@@ -31,6 +31,8 @@ from propensa.llm.storage import saved
 ENTRY_BITS = 8
 LEAST_BYTES = 1 << 10
 COUNTED_TOKENS = 1 << 21
+# Levels are held in a byte.
+LEVELS = 256
 END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -38,14 +40,13 @@ END = np.uint64(0x5851F42D4C957F2D)
 class Filter:
     """``blocks``, each as large as its n-grams need; ``base`` of the levels;
     ``pair_weights``, the shares to choose from for how much of a word's
-    probability comes from the word before it; ``weighed``, about how many
-    training texts the choice is made on; and ``exact``, how many of the most
-    frequent words go to all workers with their exact counts (others are joined)."""
+    probability comes from the word before it; and ``exact``, how many of the
+    most frequent words go to all workers with their exact counts (others are
+    joined)."""
 
     blocks: int = 4096
     base: float = 1.5
     pair_weights: tuple[float, ...] = (0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
-    weighed: int = 2000
     exact: int = 1 << 18
 
     def level(self, n: np.ndarray) -> np.ndarray:
@@ -141,34 +142,40 @@ def probabilities(one: np.ndarray, two: np.ndarray, before: np.ndarray, size: in
     return weight * after + (1 - weight) * (one + 1) / size
 
 
-def token_counts(held: CountFilter, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The filter's counts of all tokens, of their pairs and of the tokens before."""
-    kind, which = np.unique(tokens, return_inverse=True)
-    one = held.config.count(held.levels(kind))[which]
+def token_levels(held: CountFilter, distinct: tuple[np.ndarray, np.ndarray], tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The filter's levels of all tokens, of their pairs and of the tokens
+    before.  ``distinct`` holds the different tokens and which of them each token is."""
+    kind, which = distinct
+    one = held.levels(kind)[which]
     pair, of_pair = np.unique(pairs_of(tokens), return_inverse=True)
-    two = held.config.count(held.levels(pair))[of_pair]
+    two = held.levels(pair)[of_pair]
     before = np.concatenate([[0], one[:-1]])
-    before[starts] = max(float(held.config.count(held.levels(np.array([END])))[0]), 1.0)
+    before[starts] = held.levels(np.array([END]))[0]
     return one, two, before
 
 
 def pair_weight(training: DataFrame, held: CountFilter, size: int, text_col: str) -> float:
-    """The weight that makes training texts likeliest when each token is
-    predicted without its own occurrence."""
+    """The weight that makes all training texts likeliest when each token is
+    predicted without its own occurrence.
+
+    A token's probability depends only on its three levels, so it is enough to
+    count how often each combination of levels occurs."""
     config = held.config
-    share = config.weighed / max(training.count(), 1)
-    chosen = training.select(F.col(text_col).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1 << 32)) < share * (1 << 32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text"):
             tokens, bounds = tokens_of(batch.column("text"))
-            others = [np.maximum(n - 1, 0) for n in token_counts(held, tokens, bounds[:-1])]
-            logs = [float(np.log10(probabilities(*others, size, w)).sum()) for w in config.pair_weights]
-            yield pa.RecordBatch.from_arrays([pa.array(config.pair_weights), pa.array(logs)], ["weight", "log"])
+            one, two, before = token_levels(held, np.unique(tokens, return_inverse=True), tokens, bounds[:-1])
+            levels, n = np.unique((one * LEVELS + two) * LEVELS + before, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(levels), pa.array(n.astype(np.int64))], ["levels", "n"])
 
-    likeliest = chosen.mapInArrow(run, "weight double, log double").groupBy("weight").agg(F.sum("log").alias("log"))
-    best = likeliest.orderBy(F.desc("log"), "weight").first()
-    return best.weight if best else config.pair_weights[0]
+    texts = training.select(F.col(text_col).alias("text"))
+    found = texts.mapInArrow(run, "levels bigint, n bigint").groupBy("levels").agg(F.sum("n").alias("n")).orderBy("levels").toArrow()
+    levels, n = found["levels"].to_numpy(), found["n"].to_numpy()
+    others = np.maximum(config.count(np.arange(LEVELS)) - 1, 0)
+    counts = [others[levels // LEVELS**2], others[levels // LEVELS % LEVELS], others[levels % LEVELS]]
+    logs = [float((n * np.log10(probabilities(*counts, size, w))).sum()) for w in config.pair_weights]
+    return config.pair_weights[int(np.argmax(logs))]
 
 
 def filled(counts: DataFrame, config: Filter) -> DataFrame:
@@ -258,6 +265,7 @@ def scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent_keys, frequent_counts = known.value
+        counts = config.count(np.arange(LEVELS))
         for batch in words.slices(batches, "text"):
             tokens, bounds = tokens_of(batch.column("text"))
             kind, which = np.unique(tokens, return_inverse=True)
@@ -266,7 +274,8 @@ def scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_co
             if len(frequent_keys):
                 exact = np.where(frequent_keys[at] == kind, frequent_counts[at], 0)
             starts = bounds[:-1]
-            p = probabilities(*token_counts(held, tokens, starts), size, weight)
+            levels = token_levels(held, (kind, which), tokens, starts)
+            p = probabilities(*(counts[level] for level in levels), size, weight)
             seen = exact[which]
             rare = np.flatnonzero(seen == 0)
             rare_bounds = np.searchsorted(rare, bounds)

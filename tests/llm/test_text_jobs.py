@@ -167,6 +167,13 @@ def test_pairs_count_as_much_as_they_tell(spark):
     assert weights[0] == 0.9 and weights[1] < 0.7
 
 
+def test_all_training_texts_tell_how_much_pairs_count(spark):
+    for text in ("one two three four", "five six seven eight", "nine ten eleven twelve"):
+        docs = spark.range(6000).select(F.lit(text).alias("text"))  # each word tells the next
+        held = ngram_filter.build(ngram_filter.ngram_counts(docs).groupBy("gram").agg(F.sum("n").alias("n")), ngram_filter.Filter(blocks=16))
+        assert ngram_filter.pair_weight(docs, held, 30_005, "text") == 0.9
+
+
 def test_contradicting_targets_are_told(spark):
     cells = spark.createDataFrame([("a", "x", 100), ("b", "y", 100)], "source string, lang string, tokens bigint")
     mix = source_mix.Mix(power={"source": 1.0, "lang": 1.0}, shares={"source": {"a": 0.8, "b": 0.2}, "lang": {"x": 0.2, "y": 0.8}}, keep=0.5, sweeps=3)
