@@ -18,6 +18,8 @@ LEAST_QUALITY = 0.7
 # Texts that share 80% of their word sequences are copies; with 35 bands, a pair
 # at this limit is missed with a probability below one in a million.
 NEAR = near_duplicates.SetSketch(percent=80, bands=35)
+# Each task holds one row group of whole texts in memory while it writes.
+ROW_GROUP_BYTES = 16 << 20
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -65,6 +67,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = f"{shared_folder(spark)}/corpus/{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
-        stage(spark, docs, tables_dir).write.parquet(path)
+        stage(spark, docs, tables_dir).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
         docs = spark.read.parquet(path)
     return docs
