@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,13 +101,19 @@ def ngram_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(F.col(text_col).alias("text")).mapInArrow(run, "pair boolean, gram bigint, n bigint")
 
 
-def _bits(grams: np.ndarray, level: int, start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Four bits of each n-gram for one level, in its block of ``size`` bytes
-    from ``start``."""
+def _bits(grams: np.ndarray, level: int | np.ndarray, start: np.ndarray, size: np.ndarray) -> Iterator[np.ndarray]:
+    """Four bits of each n-gram for a level, in its block of ``size`` bytes
+    from ``start``: the first bits of all, then the second ones, and so on."""
     drawn = words.mix(grams + np.uint64(0x94D049BB133111EB) * np.asarray(level, np.uint64))
-    first, step = drawn & np.uint64(0xFFFFFFFF), drawn >> np.uint64(32) | np.uint64(1)
-    bits = (first[:, None] + step[:, None] * np.arange(4, dtype=np.uint64)) % (8 * size.astype(np.uint64))[:, None]
-    return 8 * start[:, None] + bits.astype(np.int64)
+    first, span = 8 * start, 8 * size
+    at = ((drawn & np.uint64(0xFFFFFFFF)) % span.view(np.uint64)).view(np.int64)
+    step = ((drawn >> np.uint64(32) | np.uint64(1)) % span.view(np.uint64)).view(np.int64)
+    yield first + at
+    for _ in range(3):
+        # Both are below the span, so one subtraction does for a division.
+        at = at + step
+        at -= span * (at >= span)
+        yield first + at
 
 
 @dataclass
@@ -119,17 +125,26 @@ class CountFilter:
     size: np.ndarray
     config: Filter
 
-    def levels(self, grams: np.ndarray) -> np.ndarray:
-        """The level of each n-gram; 0 if the filter doesn't hold it."""
-        held = np.memmap(SparkFiles.get(self.name), np.uint8, "r")
+    def levels(self, grams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+        """The level of each n-gram; 0 if the filter doesn't hold it.
+
+        ``counts`` are the exact counts of n-grams where they are known, else 0.
+        The filter surely holds the levels up to these, so it is asked for
+        higher ones only."""
+        held = np.memmap(SparkFiles.get(self.name), np.uint8, "r").view(np.ndarray)
         out = np.zeros(len(grams), np.int64)
+        if counts is not None:
+            out[counts > 0] = self.config.level(counts[counts > 0])
         block = grams.view(np.int64) % self.config.blocks
-        # Block after block, so that the file is read in order.
-        open_, level = np.argsort(block), 1
+        # Block after block, so that the file is read in order; small types sort faster.
+        open_ = np.argsort(block.astype(np.min_scalar_type(self.config.blocks)), kind="stable")
+        asked, level, start, size = grams[open_], out[open_] + 1, self.start[block[open_]], self.size[block[open_]]
         while len(open_):
-            at = _bits(grams[open_], level, self.start[block[open_]], self.size[block[open_]])
-            there = (held[at >> 3] >> (at & 7).astype(np.uint8) & 1).all(axis=1)
-            open_ = open_[there]
+            there = np.ones(len(open_), np.int64)
+            for at in _bits(asked, level, start, size):
+                there &= held[at >> 3] >> (at & 7)
+            kept = np.flatnonzero(there)
+            open_, asked, level, start, size = (x[kept] for x in (open_, asked, level, start, size))
             out[open_] = level
             level += 1
         return out
@@ -142,30 +157,42 @@ def probabilities(one: np.ndarray, two: np.ndarray, before: np.ndarray, size: in
     return weight * after + (1 - weight) * (one + 1) / size
 
 
-def token_levels(held: CountFilter, distinct: tuple[np.ndarray, np.ndarray], tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def exact_counts(kinds: np.ndarray, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The counts of words by the sorted words and counts in ``known``; 0 for others."""
+    keys, counts = known
+    if not len(keys):
+        return np.zeros(len(kinds), np.int64)
+    at = np.minimum(np.searchsorted(keys, kinds), len(keys) - 1)
+    return np.where(keys[at] == kinds, counts[at], 0)
+
+
+def token_levels(held: CountFilter, distinct: tuple[np.ndarray, np.ndarray], tokens: np.ndarray, exact: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The filter's levels of all tokens, of their pairs and of the tokens
-    before.  ``distinct`` holds the different tokens and which of them each token is."""
+    before.  ``distinct`` holds the different tokens and which of them each token
+    is, ``exact`` their counts where known."""
     kind, which = distinct
-    one = held.levels(kind)[which]
+    one = held.levels(kind, exact)[which]
     pair, of_pair = np.unique(pairs_of(tokens), return_inverse=True)
     two = held.levels(pair)[of_pair]
-    before = np.concatenate([[0], one[:-1]])
-    before[starts] = held.levels(np.array([END]))[0]
-    return one, two, before
+    # The last token is an end mark, like the one before the first.
+    return one, two, np.roll(one, 1)
 
 
-def pair_weight(training: DataFrame, held: CountFilter, size: int, text_col: str) -> float:
+def pair_weight(training: DataFrame, held: CountFilter, size: int, text_col: str, known: Broadcast | None = None) -> float:
     """The weight that makes all training texts likeliest when each token is
     predicted without its own occurrence.
 
     A token's probability depends only on its three levels, so it is enough to
-    count how often each combination of levels occurs."""
+    count how often each combination of levels occurs.  ``known`` holds
+    frequent words and their exact counts, which spare questions to the filter."""
     config = held.config
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text"):
-            tokens, bounds = tokens_of(batch.column("text"))
-            one, two, before = token_levels(held, np.unique(tokens, return_inverse=True), tokens, bounds[:-1])
+            tokens, _ = tokens_of(batch.column("text"))
+            kind, which = np.unique(tokens, return_inverse=True)
+            exact = exact_counts(kind, known.value) if known else None
+            one, two, before = token_levels(held, (kind, which), tokens, exact)
             levels, n = np.unique((one * LEVELS + two) * LEVELS + before, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(levels), pa.array(n.astype(np.int64))], ["levels", "n"])
 
@@ -199,7 +226,8 @@ def filled(counts: DataFrame, config: Filter) -> DataFrame:
         marks = np.zeros(8 * int(size.sum()), bool)
         for j in range(1, int(top.max(initial=0)) + 1):
             some = top >= j
-            marks[_bits(grams[some], j, start[which[some]], size[which[some]]).ravel()] = True
+            for at in _bits(grams[some], j, start[which[some]], size[which[some]]):
+                marks[at] = True
         bits = np.packbits(marks, bitorder="little")
         for b, at, n in zip(own.tolist(), start.tolist(), size.tolist(), strict=True):
             row = [pa.array([b]), pa.array([bits[at : at + n].tobytes()], pa.binary())]
@@ -261,20 +289,16 @@ def scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_co
     keys = frequent["gram"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     known = spark.sparkContext.broadcast((keys[order], frequent["n"].to_numpy()[order]))
-    weight = pair_weight(training, held, size, text_col)
+    weight = pair_weight(training, held, size, text_col, known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent_keys, frequent_counts = known.value
         counts = config.count(np.arange(LEVELS))
         for batch in words.slices(batches, "text"):
             tokens, bounds = tokens_of(batch.column("text"))
             kind, which = np.unique(tokens, return_inverse=True)
-            at = np.minimum(np.searchsorted(frequent_keys, kind), max(len(frequent_keys) - 1, 0))
-            exact = np.zeros(len(kind), np.int64)
-            if len(frequent_keys):
-                exact = np.where(frequent_keys[at] == kind, frequent_counts[at], 0)
+            exact = exact_counts(kind, known.value)
             starts = bounds[:-1]
-            levels = token_levels(held, (kind, which), tokens, starts)
+            levels = token_levels(held, (kind, which), tokens, exact)
             p = probabilities(*(counts[level] for level in levels), size, weight)
             seen = exact[which]
             rare = np.flatnonzero(seen == 0)

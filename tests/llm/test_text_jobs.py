@@ -140,6 +140,21 @@ def test_filter_recalls_counts(spark):
     assert (levels[:2000] >= exact).all() and (levels[:2000] == exact).mean() > 0.97 and (levels[2000:] == 0).mean() > 0.97
 
 
+def test_known_counts_spare_questions_to_the_filter(spark, monkeypatch):
+    import numpy as np
+
+    grams, counts = np.arange(3000).astype(np.uint64), 500 + np.arange(3000) % 50
+    rows = list(zip(grams.tolist(), counts.tolist(), strict=True))
+    held = ngram_filter.build(spark.createDataFrame(rows, "gram bigint, n bigint"), ngram_filter.Filter(blocks=16))
+    asked, bits = [], ngram_filter._bits
+    monkeypatch.setattr(ngram_filter, "_bits", lambda some, *rest: asked.append(len(some)) or bits(some, *rest))
+    levels = held.levels(grams)
+    one_by_one, half = sum(asked), np.where(grams % 2 == 0, counts, 0)
+    asked.clear()
+    assert (held.levels(grams, counts) == levels).all() and 10 * sum(asked) < one_by_one
+    assert (held.levels(grams, half) == levels).all()
+
+
 def test_filter_grows_with_its_entries(spark):
     import numpy as np
 
